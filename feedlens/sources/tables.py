@@ -102,19 +102,24 @@ def read_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files line by line into the ``doc_lines`` shape.
+    """Read plain text files line by line into the ``doc_lines`` shape (path, line_no, line).
 
-    Lines keep a trailing carriage return (files with Windows line ends), as the text
-    source splits on ``\\n`` only when ``lineSep`` is given. Line numbers come from a
-    per-file window over the position of each line in the file, which Spark's text source
-    does not expose; files are read whole (``wholetext``) so the numbering is exact.
+    Lines split at ``\n`` only, so a Windows line end leaves its ``\r`` in the line.
+    Large files are split across tasks; a line's number is the count of lines in the
+    file's earlier splits (one small aggregate per split) plus its position in its own
+    split, so no file is ever read whole into one row or one task.
     """
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    files = (spark.read.option("wholetext", "true").text(path)
-             .select(F.input_file_name().alias("path"), F.col("value").alias("content")))
-    lines = files.select(
-        "path",
-        F.posexplode(F.split(F.regexp_replace("content", "\n$", ""), "\n", -1))
-        .alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("mono"),
+                   F.col("value").alias("line")))
+    blocks = raw.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("mono").alias("m0"))
+    w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    return raw.join(blocks.select("path", "block", "offset", "m0"), ["path", "block"]) \
+        .select("path", (F.col("offset") + F.col("mono") - F.col("m0") + 1).cast("long")
+                .alias("line_no"), "line")

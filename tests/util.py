@@ -27,7 +27,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 def canon(v, digits: int = 9):
     """A hashable, engine-neutral form of a cell value."""
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
@@ -46,7 +46,8 @@ def canon(v, digits: int = 9):
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(round(v.timestamp() * 1_000_000))
     if isinstance(v, dt.date):
-        return v.isoformat()
+        midnight = dt.datetime.combine(v, dt.time(), tzinfo=dt.timezone.utc)
+        return int(midnight.timestamp()) * 1_000_000
     if isinstance(v, dict):
         return tuple(canon(x, digits) for x in v.values())
     if hasattr(v, "asDict"):

@@ -230,14 +230,18 @@ def _smallest_names_running(pairs: DataFrame, keep: int) -> DataFrame:
 
 
 def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
-                         k: int = 10, top_n: int = 5) -> DataFrame:
+                         k: int = 10, top_n: int = 5,
+                         bounds: tuple[int, int] | None = None) -> DataFrame:
     """Per window end: the k authors with most distinct reposters since the feed began,
     each with up to ``top_n`` of its reposters seen so far, by reposts inside the window
-    (0 for reposters absent from it), ties by name."""
+    (0 for reposters absent from it), ties by name.
+
+    Window ends run over ``bounds`` (micros, inclusive), by default from the first end
+    above the earliest edge to the first end above the latest."""
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
-    bounds = time_bounds(edges, "ts", s)
-    if bounds is None:
+    bounds = bounds or time_bounds(edges, "ts", s)
+    if bounds is None or bounds[0] > bounds[1]:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
     lo, hi = bounds
     leaders = all_time_leaders(edges, lo, hi, s, k).checkpoint(eager=True)
@@ -263,8 +267,10 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
     wc = Window.partitionBy("retweeted").orderBy("from_end")
     spans = changes.withColumn("to_end", F.coalesce(F.lead("from_end").over(wc),
                                                     F.lit(hi + s)))
+    spans = spans.withColumn("from_end", F.greatest("from_end", F.lit(lo))) \
+        .where(F.col("from_end") < F.col("to_end"))
     seen = spans.select("retweeted", "names", F.explode(F.sequence(
-        F.greatest("from_end", F.lit(lo)), F.col("to_end") - F.lit(s), F.lit(s))).alias("e")) \
+        "from_end", F.col("to_end") - F.lit(s), F.lit(s))).alias("e")) \
         .where(F.col("e") <= F.lit(hi)) \
         .join(need, ["e", "retweeted"], "left_semi")
     board = board.join(seen, ["e", "retweeted"], "left")

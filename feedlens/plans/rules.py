@@ -58,11 +58,13 @@ def post_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets(spark, data_dir)
 
 
-def windowed(b: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> tuple[DataFrame, int, int] | None:
-    """Baskets assigned to every sliding window holding them, ends cut to the feed span."""
+def windowed(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
+             bounds: tuple[int, int] | None = None) -> tuple[DataFrame, int, int] | None:
+    """Baskets assigned to every sliding window holding them, ends cut to the feed span
+    (or to ``bounds``, inclusive micros)."""
     w, s = duration_us(window), duration_us(slide)
-    bounds = time_bounds(b, "ts", s)
-    if bounds is None:
+    bounds = bounds or time_bounds(b, "ts", s)
+    if bounds is None or bounds[0] > bounds[1]:
         return None
     lo, hi = bounds
     wb = b.select("post_id", "items", F.explode(window_ends_of_ts("ts", w, s)).alias("e")) \
@@ -116,9 +118,11 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = S
     return global_rank(rules, [F.desc("confidence"), F.asc("antecedent"), F.asc("consequent")])
 
 
-def _windowed_itemsets(spark: SparkSession, data_dir: str, window: str, slide: str,
-                       min_support: float, keywords: Iterable[str] = ()):
-    res = windowed(baskets(spark, data_dir, keywords), window, slide)
+def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
+                 min_support: float = SUPPORT, bounds: tuple[int, int] | None = None):
+    """(itemsets, thresholds) of every sliding window of baskets ``b`` (post_id, ts,
+    items), keyed by window end ``e`` in micros; None when there is no window."""
+    res = windowed(b, window, slide, bounds)
     if res is None:
         return None
     wb = res[0].withColumnRenamed("post_id", "basket_id")
@@ -126,6 +130,23 @@ def _windowed_itemsets(spark: SparkSession, data_dir: str, window: str, slide: s
     return mine_itemsets(wb, ["e"], thresholds=thr), thr
 
 
+def ranked_window_rules(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
+                        min_support: float = SUPPORT, min_confidence: float = CONFIDENCE,
+                        bounds: tuple[int, int] | None = None) -> DataFrame | None:
+    """Ranked rules of every sliding window of baskets ``b``, with ``window_end``."""
+    res = mine_windows(b, window, slide, min_support, bounds)
+    if res is None:
+        return None
+    rules = derive_rules(res[0], res[1], ["e"], min_confidence)
+    return rank_rules(rules, ["e"]).select(to_ts(F.col("e")).alias("window_end"), "rank",
+                                           *RULE_COLUMNS)
+
+
+def _windowed_itemsets(spark: SparkSession, data_dir: str, window: str, slide: str,
+                       min_support: float, keywords: Iterable[str] = ()):
+    return mine_windows(baskets(spark, data_dir, keywords), window, slide, min_support)
+
+
 def windowed_frequent_itemsets(spark: SparkSession, data_dir: str, window: str = WINDOW,
                                slide: str = SLIDE, min_support: float = SUPPORT) -> DataFrame:
     """Every minute, the itemsets frequent in the original posts of the last ten minutes."""

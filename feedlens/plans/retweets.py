@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,10 +164,10 @@ def all_time_leaders(edges: DataFrame, lo: int, hi: int, slide_us: int, k: int =
     only grow, so the k-th best value among a few ``probe`` authors (the ones with the
     largest final counts) is a non-decreasing lower bound L(e) of the true k-th value. An
     author can only be in the top k at e when its value reaches L(e), so each step is cut
-    where L overtakes it (a vectorised search over L, whose length is the number of
-    window ends) and only the remaining ends are materialised and ranked.
+    at the first end where L exceeds its value (an equi-join on the value against a table
+    with one row per value below the highest level, bounded by the k-th best final count)
+    and only the remaining ends are materialised and ranked.
     """
-    spark = edges.sparkSession
     steps = _running_values(edges, slide_us, hi).checkpoint(eager=True)
     finals = steps.groupBy("retweeted").agg(F.max("v").alias("vmax"))
     probes = finals.orderBy(F.desc("vmax"), F.asc("retweeted")).limit(probe).select("retweeted")
@@ -177,20 +176,20 @@ def all_time_leaders(edges: DataFrame, lo: int, hi: int, slide_us: int, k: int =
                                                F.lit(slide_us))).alias("e"))
     kth = top_k(probe_grid.where(F.col("e") <= F.lit(hi)), ["e"],
                 [F.desc("v"), F.asc("retweeted")], k).where(F.col("rank") == F.lit(k))
-    n_ends = (hi - lo) // slide_us + 1
-    bound = np.zeros(n_ends, dtype=np.int64)
-    for r in kth.select("e", "v").collect():  # at most one row per window end
-        if lo <= r.e <= hi:
-            bound[(r.e - lo) // slide_us] = r.v
-    bound = np.maximum.accumulate(bound)
-    bound_b = spark.sparkContext.broadcast(bound)
-
-    @F.pandas_udf("long")
-    def cut_end(v: pd.Series) -> pd.Series:
-        idx = np.searchsorted(bound_b.value, v.to_numpy(), side="right")
-        return pd.Series(lo + idx.astype(np.int64) * slide_us)
-
-    kept = steps.withColumn("stop", F.least("next_end", cut_end(F.col("v"))))
+    # L(e): running maximum of the probes' k-th value; one row per end where it rises
+    lw = Window.orderBy("e").rowsBetween(Window.unboundedPreceding, 0)
+    levels = kth.where((F.col("e") >= F.lit(lo)) & (F.col("e") <= F.lit(hi))) \
+        .select("e", F.max("v").over(lw).alias("level"))
+    rises = levels.withColumn("prev", F.lag("level").over(Window.orderBy("e"))) \
+        .where(F.col("prev").isNull() | (F.col("level") > F.col("prev"))) \
+        .withColumn("below", F.coalesce(F.lag("level").over(Window.orderBy("e")), F.lit(0)))
+    # cut(v): the first end where L exceeds v, for every v under the highest level
+    cuts = rises.select(F.explode(F.sequence("below", F.col("level") - F.lit(1))).alias("v"),
+                        F.col("e").alias("cut")).where(F.col("v") >= F.lit(0))
+    n_cuts = cuts.count()
+    cuts = F.broadcast(cuts) if n_cuts <= BROADCAST_ROWS else cuts
+    kept = steps.join(cuts, "v", "left") \
+        .withColumn("stop", F.least("next_end", F.coalesce("cut", F.lit(hi + slide_us))))
     kept = kept.withColumn("start", F.greatest("first_end", F.lit(lo))) \
         .withColumn("stop", F.least("stop", F.lit(hi + slide_us))) \
         .where(F.col("start") < F.col("stop"))

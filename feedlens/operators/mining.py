@@ -15,6 +15,10 @@ itemset size:
    later items; candidates are counted per (group, itemset) with a partial aggregate and
    only frequent ones survive into the next level (anti-monotonicity).
 
+Sliding windows overlap W/S-fold, so ``mine_sliding_itemsets`` does not copy baskets
+into windows at all: it counts itemsets once per pane (a slot of gcd(W, S)) and sums pane
+counts into the windows, the same partial-then-fan-out scheme as the windowed counts.
+
 Each level is checkpointed to the shared checkpoint folder, which bounds the lineage and
 lets a lost executor recompute only the current level. The result is exact: there is no
 cap on itemset size or on candidates.
@@ -31,9 +35,14 @@ from feedlens.session import checkpoint_root
 BROADCAST_GROUP_ROWS = 200_000
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def _sized(small: DataFrame) -> DataFrame:
+    """``small`` marked for broadcast when its row count is proven under the limit."""
     n = small.limit(BROADCAST_GROUP_ROWS + 1).count()
-    return big.join(F.broadcast(small) if n <= BROADCAST_GROUP_ROWS else small, on, how)
+    return F.broadcast(small) if n <= BROADCAST_GROUP_ROWS else small
+
+
+def _join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    return big.join(_sized(small), on, how)
 
 
 def basket_thresholds(baskets: DataFrame, groups: list[str], min_support: float | None = None,
@@ -60,11 +69,11 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
     g = list(groups)
     thr = thresholds if thresholds is not None else \
         basket_thresholds(baskets, g, min_support, min_count)
-    thr = thr.select(*g, "min_count").checkpoint(eager=True)
+    thr = _sized(thr.select(*g, "min_count").checkpoint(eager=True))
 
     singles = baskets.select(*g, F.explode(items).alias("item")) \
         .groupBy(*g, "item").agg(F.count("*").alias("freq"))
-    level1 = _join_small(singles, thr, g).where(F.col("freq") >= F.col("min_count")) \
+    level1 = singles.join(thr, g).where(F.col("freq") >= F.col("min_count")) \
         .select(*g, "item", "freq").checkpoint(eager=True)
     results = [level1.select(*g, F.array("item").alias("items"), "freq")]
     if max_size == 1:
@@ -87,7 +96,7 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
         cand = cur.select(*g, basket_id, "itemset", F.posexplode("rest").alias("j", "y"), "rest") \
             .select(*g, basket_id, F.concat("itemset", F.array("y")).alias("itemset"),
                     F.slice("rest", F.col("j") + 2, F.size("rest")).alias("rest"))
-        counts = _join_small(cand.groupBy(*g, "itemset").agg(F.count("*").alias("freq")), thr, g) \
+        counts = cand.groupBy(*g, "itemset").agg(F.count("*").alias("freq")).join(thr, g) \
             .where(F.col("freq") >= F.col("min_count")).select(*g, "itemset", "freq") \
             .checkpoint(eager=True)
         if counts.isEmpty():
@@ -136,3 +145,77 @@ def rank_rules(rules: DataFrame, groups: list[str]) -> DataFrame:
     w = Window.partitionBy(*groups).orderBy(F.desc("confidence"), F.asc("antecedent"),
                                             F.asc("consequent"))
     return rules.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
+                          min_support: float, lo_us: int, hi_us: int,
+                          basket_id: str = "post_id") -> tuple[DataFrame, DataFrame]:
+    """Itemsets frequent in every sliding window ``[e - W, e)`` with ends e in
+    [lo_us, hi_us], without copying baskets into the W/S windows that hold them.
+
+    ``baskets`` has ``basket_id``, ``ts`` and ``items``. Counting happens once per
+    (pane, itemset), and pane counts are summed into windows. A basket extends an itemset
+    only while that itemset is frequent in some window covering the basket's pane. If an
+    itemset is frequent in window e, all its items and prefixes are frequent in e, so
+    every basket of e holding it generates it and its window count is exact; itemsets
+    frequent nowhere are discarded by the threshold.
+
+    Returns (itemsets (e, items, freq), thresholds (e, n_baskets, min_count)).
+    """
+    from feedlens.functions.time import slot_end_us
+    from feedlens.operators.windows import pane_length, window_ends_of_pane
+
+    checkpoint_root(baskets.sparkSession)
+    g = pane_length(window_us, slide_us)
+    b = baskets.select(basket_id, "items", slot_end_us("ts", g).alias("p")).checkpoint(eager=True)
+
+    def to_windows(df: DataFrame, cols: list[str]) -> DataFrame:
+        ex = df.select(*cols, "freq", F.explode(window_ends_of_pane(F.col("p"), window_us,
+                                                                    slide_us)).alias("e"))
+        ex = ex.where((F.col("e") >= F.lit(lo_us)) & (F.col("e") <= F.lit(hi_us)))
+        return ex.groupBy("e", *cols).agg(F.sum("freq").alias("freq"))
+
+    def to_panes(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.select(*cols, F.explode(F.sequence(
+            F.col("e") - F.lit(window_us - g), F.col("e"), F.lit(g))).alias("p")).distinct()
+
+    per_pane = b.groupBy("p").agg(F.count("*").alias("freq"))
+    thr = to_windows(per_pane, []).select(
+        "e", F.col("freq").alias("n_baskets"),
+        F.ceil(F.lit(float(min_support)) * F.col("freq")).cast("long").alias("min_count")) \
+        .checkpoint(eager=True)
+
+    limits = _sized(thr.select("e", "min_count"))
+
+    def frequent(counts: DataFrame, col: str) -> DataFrame:
+        return to_windows(counts, [col]).join(limits, ["e"]) \
+            .where(F.col("freq") >= F.col("min_count")).select("e", col, "freq") \
+            .checkpoint(eager=True)
+
+    single = b.select("p", basket_id, F.explode("items").alias("item"))
+    f1 = frequent(single.groupBy("p", "item").agg(F.count("*").alias("freq")), "item")
+    results = [f1.select("e", F.array("item").alias("items"), "freq")]
+
+    kept = single.join(to_panes(f1, ["item"]), ["p", "item"], "left_semi") \
+        .groupBy(basket_id, "p").agg(F.array_sort(F.collect_list("item")).alias("fitems")) \
+        .where(F.size("fitems") >= 2)
+    cur = kept.select(basket_id, "p", F.posexplode("fitems").alias("pos", "item"), "fitems") \
+        .select(basket_id, "p", F.array("item").alias("itemset"),
+                F.slice("fitems", F.col("pos") + 2, F.size("fitems")).alias("rest")) \
+        .where(F.size("rest") > 0).checkpoint(eager=True)
+    while True:
+        cand = cur.select(basket_id, "p", "itemset", F.posexplode("rest").alias("j", "y"), "rest") \
+            .select(basket_id, "p", F.concat("itemset", F.array("y")).alias("itemset"),
+                    F.slice("rest", F.col("j") + 2, F.size("rest")).alias("rest"))
+        fk = frequent(cand.groupBy("p", "itemset").agg(F.count("*").alias("freq")), "itemset")
+        if fk.isEmpty():
+            break
+        results.append(fk.withColumnRenamed("itemset", "items"))
+        cur = cand.where(F.size("rest") > 0) \
+            .join(to_panes(fk, ["itemset"]), ["p", "itemset"], "left_semi").checkpoint(eager=True)
+        if cur.isEmpty():
+            break
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out, thr

@@ -116,3 +116,44 @@ def time_bounds(df: DataFrame, ts: str, slide_us: int) -> tuple[int, int] | None
     lo = row["lo"] - row["lo"] % slide_us + slide_us
     hi = row["hi"] - row["hi"] % slide_us + slide_us
     return lo, hi
+
+
+def distinct_in_windows(occupied: DataFrame, keys: list[str], member: str, window_us: int,
+                        slide_us: int, pane_col: str = "pane_end", lo_us: int | None = None,
+                        hi_us: int | None = None, end_col: str = "window_end_us",
+                        out_col: str = "n_distinct") -> DataFrame:
+    """Per window end and key: the number of distinct ``member`` values with data in the
+    window, without copying each (member, pane) into every window holding it.
+
+    A member is live in the windows ending in [first end of a pane, last end of a pane].
+    Consecutive live ranges of a (key, member) are merged into runs (ordered by pane, at
+    most one row per pane of the span), each run adds +1 at its first end and -1 after
+    its last, and a running sum per key over those deltas (at most two rows per window
+    end) gives the count; only the (end, key) cells with a positive count are produced.
+    """
+    g = pane_length(window_us, slide_us)
+    occ = occupied.select(*keys, member, pane_col).distinct()
+    first = at_or_above(F.col(pane_col), slide_us)
+    last = floor_to(F.col(pane_col) + F.lit(window_us - g), slide_us)
+    wm = Window.partitionBy(*keys, member).orderBy(pane_col)
+    live = occ.select(*keys, member, pane_col, first.alias("a"), last.alias("b"))
+    live = live.withColumn("_new", F.when(
+        F.lag("b").over(wm).isNull() | (F.col("a") > F.lag("b").over(wm) + F.lit(slide_us)), 1)
+        .otherwise(0))
+    live = live.withColumn("_run", F.sum("_new").over(wm.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = live.groupBy(*keys, member, "_run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    deltas = runs.select(*keys, F.col("a").alias("e"), F.lit(1).alias("d")).unionByName(
+        runs.select(*keys, (F.col("b") + F.lit(slide_us)).alias("e"), F.lit(-1).alias("d")))
+    per_end = deltas.groupBy(*keys, "e").agg(F.sum("d").alias("d"))
+    wk = Window.partitionBy(*keys).orderBy("e")
+    steps = per_end.select(*keys, "e",
+                           F.sum("d").over(wk.rowsBetween(Window.unboundedPreceding, 0)).alias("v"),
+                           F.lead("e").over(wk).alias("next_e")).where(F.col("v") > 0)
+    if lo_us is not None:
+        steps = steps.withColumn("e", F.greatest("e", F.lit(lo_us)))
+    if hi_us is not None:
+        steps = steps.withColumn("next_e", F.least("next_e", F.lit(hi_us + slide_us)))
+    steps = steps.where(F.col("e") < F.col("next_e"))
+    return steps.select(*keys, F.explode(F.sequence("e", F.col("next_e") - F.lit(slide_us),
+                                                    F.lit(slide_us))).alias(end_col),
+                        F.col("v").cast("long").alias(out_col))

@@ -14,7 +14,9 @@ from feedlens.functions.time import MICROS, duration_us, floor_ts, slot_end_us,
 from feedlens.operators.dedup import distinct_lines
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, unique_posts
-from feedlens.operators.windows import add_pane, sliding_sums, window_ends_of_pane
+from feedlens.operators.windows import (
+    add_pane, distinct_in_windows, sliding_sums, window_ends_of_pane,
+)
 from feedlens.session import scratch_path
 from feedlens.sources.tables import read_line_feed, read_posts, read_track_terms
 
@@ -188,14 +190,19 @@ def _author_panes(spark: SparkSession, data_dir: str, w: int, s: int) -> DataFra
 
 def distinct_authors_per_window(spark: SparkSession, data_dir: str, window: str = "60 minutes",
                                 slide: str = "1 minute") -> DataFrame:
-    """Per sliding window holding posts: distinct posting accounts and posts."""
+    """Per sliding window holding posts: distinct posting accounts and posts.
+
+    Posts per window are pane totals summed into windows; distinct accounts come from the
+    run/delta sweep over (account, pane), one running sum over the window ends."""
     w, s = duration_us(window), duration_us(slide)
     panes = _author_panes(spark, data_dir, w, s).groupBy("author", "pane_end") \
-        .agg(F.count("*").alias("n"))
-    per_author = sliding_sums(panes, ["author"], ["n"], w, s)
-    return per_author.groupBy("window_end_us").agg(
-        F.count("*").alias("n_authors"), F.sum("n").cast("long").alias("n_posts")) \
-        .select(to_ts(F.col("window_end_us")).alias("window_end"), "n_authors", "n_posts")
+        .agg(F.count("*").alias("n")).checkpoint(eager=True)
+    totals = panes.groupBy("pane_end").agg(F.sum("n").alias("n_posts"))
+    posts = sliding_sums(totals.withColumn("k", F.lit(0)), ["k"], ["n_posts"], w, s)
+    authors = distinct_in_windows(panes.withColumn("k", F.lit(0)), ["k"], "author", w, s,
+                                  out_col="n_authors")
+    return posts.join(authors, ["window_end_us", "k"]).select(
+        to_ts(F.col("window_end_us")).alias("window_end"), "n_authors", "n_posts")
 
 
 def approx_distinct_authors_per_window(spark: SparkSession, data_dir: str,

@@ -22,7 +22,8 @@ from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, repost_edges, unique_posts
 from feedlens.operators.topk import global_rank, top_k
 from feedlens.operators.windows import (
-    add_pane, expired_zeros, sliding_sums, time_bounds, window_ends_of_pane,
+    add_pane, distinct_in_windows, expired_zeros, sliding_sums, time_bounds,
+    window_ends_of_pane,
 )
 from feedlens.sources.tables import read_posts, read_track_terms
 
@@ -101,10 +102,19 @@ def heaviest_edges_per_window(spark: SparkSession, data_dir: str, window: str =
 
 def retweeted_in_degree_windows(spark: SparkSession, data_dir: str, window: str = HOUR,
                                 slide: str = MINUTE) -> DataFrame:
-    """Per sliding window and author: distinct reposters and reposts received."""
-    counts = sliding_edge_counts(spark, data_dir, window, slide)
-    return counts.groupBy("window_end", "retweeted").agg(
-        F.count("*").alias("n_retweeters"), F.sum("n").cast("long").alias("n_reposts"))
+    """Per sliding window and author: distinct reposters and reposts received.
+
+    Reposts are pane counts per author summed into windows; distinct reposters come from
+    the run/delta sweep, so no (pair, window) row is ever materialised."""
+    w, s = duration_us(window), duration_us(slide)
+    panes = edge_panes(repost_edges(read_posts(spark, data_dir)), w, s).checkpoint(eager=True)
+    per_author = panes.groupBy("retweeted", "pane_end").agg(F.sum("n").alias("n"))
+    reposts = sliding_sums(per_author, ["retweeted"], ["n"], w, s)
+    distinct = distinct_in_windows(panes, ["retweeted"], "retweeter", w, s,
+                                   out_col="n_retweeters")
+    return reposts.join(distinct, ["window_end_us", "retweeted"]).select(
+        to_ts(F.col("window_end_us")).alias("window_end"), "retweeted", "n_retweeters",
+        F.col("n").alias("n_reposts"))
 
 
 # ---------------------------------------------------------------------- leaderboards
@@ -114,19 +124,28 @@ def live_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
                      top_n: int = 5) -> DataFrame:
     """Per window end: the k authors with most distinct reposters inside the window, each
     with its ``top_n`` heaviest reposters of the window. Ends run from the first above the
-    earliest edge to the first above the latest."""
+    earliest edge to the first above the latest.
+
+    Distinct reposters per (end, author) come from the run/delta sweep over pair panes;
+    per-reposter window counts are then computed only for the authors that ever lead.
+    """
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
     bounds = time_bounds(edges, "ts", s)
     if bounds is None:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
     lo, hi = bounds
-    live = sliding_sums(edge_panes(edges, w, s), EDGE, ["n"], w, s, lo_us=lo, hi_us=hi) \
-        .withColumnRenamed("window_end_us", "e")
-    authors = live.groupBy("e", "retweeted").agg(F.count("*").alias("n_retweeters"))
-    leaders = top_k(authors, ["e"], [F.desc("n_retweeters"), F.asc("retweeted")], k)
-    tops = _nested_top(live.join(leaders.select("e", "retweeted"), ["e", "retweeted"], "left_semi"),
-                       ["e", "retweeted"], top_n)
+    panes = edge_panes(edges, w, s).checkpoint(eager=True)
+    authors = distinct_in_windows(panes, ["retweeted"], "retweeter", w, s, lo_us=lo, hi_us=hi,
+                                  end_col="e", out_col="n_retweeters")
+    leaders = top_k(authors, ["e"], [F.desc("n_retweeters"), F.asc("retweeted")], k) \
+        .checkpoint(eager=True)
+    lb_panes = panes.join(_maybe_broadcast(leaders.select("retweeted").distinct()), "retweeted",
+                          "left_semi")
+    live = sliding_sums(lb_panes, EDGE, ["n"], w, s, lo_us=lo, hi_us=hi) \
+        .withColumnRenamed("window_end_us", "e") \
+        .join(leaders.select("e", "retweeted"), ["e", "retweeted"], "left_semi")
+    tops = _nested_top(live, ["e", "retweeted"], top_n)
     return leaders.join(tops, ["e", "retweeted"]).select(
         to_ts(F.col("e")).alias("window_end"), F.col("rank").cast("int"), "retweeted",
         "n_retweeters", "top")

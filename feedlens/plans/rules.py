@@ -17,7 +17,8 @@ from feedlens.functions.text import basket_items, letter_tokens, long_tokens
 from feedlens.functions.time import duration_us, slot_end_us, to_ts
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.mining import (
-    association_rules as derive_rules, basket_thresholds, mine_itemsets, rank_rules,
+    association_rules as derive_rules, basket_thresholds, mine_itemsets,
+    mine_sliding_itemsets, rank_rules,
 )
 from feedlens.operators.posts import original_posts, post_baskets_of, unique_posts
 from feedlens.operators.topk import global_rank
@@ -122,12 +123,11 @@ def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
                  min_support: float = SUPPORT, bounds: tuple[int, int] | None = None):
     """(itemsets, thresholds) of every sliding window of baskets ``b`` (post_id, ts,
     items), keyed by window end ``e`` in micros; None when there is no window."""
-    res = windowed(b, window, slide, bounds)
-    if res is None:
+    w, s = duration_us(window), duration_us(slide)
+    bounds = bounds or time_bounds(b, "ts", s)
+    if bounds is None or bounds[0] > bounds[1]:
         return None
-    wb = res[0].withColumnRenamed("post_id", "basket_id")
-    thr = basket_thresholds(wb, ["e"], min_support).checkpoint(eager=True)
-    return mine_itemsets(wb, ["e"], thresholds=thr), thr
+    return mine_sliding_itemsets(b, w, s, min_support, bounds[0], bounds[1])
 
 
 def ranked_window_rules(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,

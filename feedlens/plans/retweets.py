@@ -157,7 +157,12 @@ def retweet_leaderboard_live(spark: SparkSession, data_dir: str, window: str = H
     return live_leaderboard(repost_edges(read_posts(spark, data_dir), keywords), window, slide)
 
 
-def _running_values(edges: DataFrame, slide_us: int, hi: int) -> DataFrame:
+def first_reposts(edges: DataFrame) -> DataFrame:
+    """(retweeted, retweeter, first_ts): each pair's earliest repost."""
+    return edges.groupBy("retweeted", "retweeter").agg(F.min("ts").alias("first_ts"))
+
+
+def _running_values(pairs: DataFrame, slide_us: int, hi: int) -> DataFrame:
     """Each author's distinct-reposter count as a step function of the window end.
 
     Rows (retweeted, first_end, v, next_end): from end ``first_end`` (inclusive) to
@@ -165,8 +170,7 @@ def _running_values(edges: DataFrame, slide_us: int, hi: int) -> DataFrame:
     reduced to their first repost, then counted per (author, end), so an author has at
     most one row per window end however many reposters it has.
     """
-    pairs = edges.groupBy("retweeted", "retweeter").agg(F.min("ts").alias("first_ts")) \
-        .withColumn("first_end", slot_end_us("first_ts", slide_us))
+    pairs = pairs.withColumn("first_end", slot_end_us("first_ts", slide_us))
     inc = pairs.groupBy("retweeted", "first_end").agg(F.count("*").alias("c"))
     w = Window.partitionBy("retweeted").orderBy("first_end")
     return inc.select(
@@ -175,7 +179,7 @@ def _running_values(edges: DataFrame, slide_us: int, hi: int) -> DataFrame:
         F.coalesce(F.lead("first_end").over(w), F.lit(hi + slide_us)).alias("next_end"))
 
 
-def all_time_leaders(edges: DataFrame, lo: int, hi: int, slide_us: int, k: int = 10,
+def all_time_leaders(pairs: DataFrame, lo: int, hi: int, slide_us: int, k: int = 10,
                      probe: int = 64) -> DataFrame:
     """Per window end e in [lo, hi]: the k authors with most distinct reposters before e.
 
@@ -187,7 +191,7 @@ def all_time_leaders(edges: DataFrame, lo: int, hi: int, slide_us: int, k: int =
     with one row per value below the highest level, bounded by the k-th best final count)
     and only the remaining ends are materialised and ranked.
     """
-    steps = _running_values(edges, slide_us, hi).checkpoint(eager=True)
+    steps = _running_values(pairs, slide_us, hi).checkpoint(eager=True)
     finals = steps.groupBy("retweeted").agg(F.max("v").alias("vmax"))
     probes = finals.orderBy(F.desc("vmax"), F.asc("retweeted")).limit(probe).select("retweeted")
     probe_grid = steps.join(F.broadcast(probes), "retweeted").select(
@@ -249,20 +253,24 @@ def _smallest_names_running(pairs: DataFrame, keep: int) -> DataFrame:
 
 def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
                          k: int = 10, top_n: int = 5,
-                         bounds: tuple[int, int] | None = None) -> DataFrame:
+                         bounds: tuple[int, int] | None = None,
+                         pairs: DataFrame | None = None) -> DataFrame:
     """Per window end: the k authors with most distinct reposters since the feed began,
     each with up to ``top_n`` of its reposters seen so far, by reposts inside the window
     (0 for reposters absent from it), ties by name.
 
     Window ends run over ``bounds`` (micros, inclusive), by default from the first end
-    above the earliest edge to the first end above the latest."""
+    above the earliest edge to the first end above the latest. ``pairs`` (each pair's
+    first repost, as from ``first_reposts``) may be given when ``edges`` holds only the
+    edges inside the windows, as an incremental job keeps it."""
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
     bounds = bounds or time_bounds(edges, "ts", s)
     if bounds is None or bounds[0] > bounds[1]:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
     lo, hi = bounds
-    leaders = all_time_leaders(edges, lo, hi, s, k).checkpoint(eager=True)
+    pairs = first_reposts(edges) if pairs is None else pairs
+    leaders = all_time_leaders(pairs, lo, hi, s, k).checkpoint(eager=True)
     lb_authors = _maybe_broadcast(leaders.select("retweeted").distinct())
     lb_edges = edges.join(lb_authors, "retweeted", "left_semi")
 
@@ -279,9 +287,9 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
         .withColumn("_live", F.coalesce("_live", F.array().cast(
             "array<struct<_r:int,retweeter:string,n:bigint>>")))
     need = board.where(F.size("_live") < F.lit(top_n)).select("e", "retweeted")
-    pairs = lb_edges.groupBy("retweeted", "retweeter").agg(F.min("ts").alias("first_ts")) \
+    lb_pairs = pairs.join(lb_authors, "retweeted", "left_semi") \
         .withColumn("first_end", slot_end_us("first_ts", s))
-    changes = _smallest_names_running(pairs, 2 * top_n)
+    changes = _smallest_names_running(lb_pairs, 2 * top_n)
     wc = Window.partitionBy("retweeted").orderBy("from_end")
     spans = changes.withColumn("to_end", F.coalesce(F.lead("from_end").over(wc),
                                                     F.lit(hi + s)))
@@ -322,7 +330,7 @@ def leaderboard_rank_changes(spark: SparkSession, data_dir: str, slide: str = MI
         return spark.createDataFrame([], "window_end timestamp, retweeted string, change string, "
                                          "rank_now int, rank_before int")
     lo, hi = bounds
-    top = all_time_leaders(edges, lo, hi, s, k).select("e", "retweeted", "rank")
+    top = all_time_leaders(first_reposts(edges), lo, hi, s, k).select("e", "retweeted", "rank")
     now = top.select("e", "retweeted", F.col("rank").alias("rank_now"))
     before = top.select((F.col("e") + F.lit(s)).alias("e"), "retweeted",
                         F.col("rank").alias("rank_before"))

@@ -23,7 +23,6 @@ from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, repost_edges, uni
 from feedlens.operators.topk import global_rank, top_k
 from feedlens.operators.windows import (
     add_pane, distinct_in_windows, expired_zeros, sliding_sums, time_bounds,
-    window_ends_of_pane,
 )
 from feedlens.sources.tables import read_posts, read_track_terms
 
@@ -347,7 +346,10 @@ def leaderboard_rank_changes(spark: SparkSession, data_dir: str, slide: str = MI
 def tracked_retweet_leaderboard(spark: SparkSession, data_dir: str, window: str = HOUR,
                                 slide: str = MINUTE, k: int = 10) -> DataFrame:
     """Per tracked keyword set and window end: the k authors with most distinct reposters
-    in the window, counting only reposts whose text mentions the set."""
+    in the window, counting only reposts whose text mentions the set.
+
+    Window ends run per set from the first above its earliest edge to the first above its
+    latest; the per-set bounds are one row per set, broadcast to the counts."""
     w, s = duration_us(window), duration_us(slide)
     edges = repost_edges(read_posts(spark, data_dir), with_text=True)
     tagged = tag_term_sets(edges, "text", read_track_terms(spark, data_dir)).drop("text")
@@ -356,15 +358,11 @@ def tracked_retweet_leaderboard(spark: SparkSession, data_dir: str, window: str
         .alias("hi"),
         (F.min(F.unix_micros("ts")) - F.pmod(F.min(F.unix_micros("ts")), F.lit(s)) + F.lit(s))
         .alias("lo"))
-    panes = add_pane(tagged, "ts", w, s).select("term_set", "retweeted", "retweeter",
-                                                "pane_end").distinct()
-    per_window = panes.select("term_set", "retweeted", "retweeter",
-                              F.explode(window_ends_of_pane(F.col("pane_end"), w, s)).alias("e")) \
+    panes = add_pane(tagged, "ts", w, s).select("term_set", "retweeted", "retweeter", "pane_end")
+    counts = distinct_in_windows(panes, ["term_set", "retweeted"], "retweeter", w, s,
+                                 end_col="e", out_col="n_retweeters") \
         .join(F.broadcast(bounds), "term_set") \
-        .where((F.col("e") >= F.col("lo")) & (F.col("e") <= F.col("hi"))) \
-        .select("term_set", "e", "retweeted", "retweeter").distinct()
-    counts = per_window.groupBy("term_set", "e", "retweeted").agg(
-        F.count("*").alias("n_retweeters"))
+        .where((F.col("e") >= F.col("lo")) & (F.col("e") <= F.col("hi")))
     ranked = top_k(counts, ["term_set", "e"], [F.desc("n_retweeters"), F.asc("retweeted")], k)
     return ranked.select("term_set", to_ts(F.col("e")).alias("window_end"),
                          F.col("rank").cast("int"), "retweeted", "n_retweeters")

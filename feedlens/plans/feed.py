@@ -258,22 +258,46 @@ def repost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_repost_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per original with reposts: delay to its first repost, reposts in its first hour and
-    in total. Viral originals make the join key skewed; adaptive execution splits the
-    skewed partitions of the repost side."""
+    in total.
+
+    Reposts are first counted per (original, minute), so a viral original contributes at
+    most one row per minute to the join with the originals. Minutes lying wholly inside
+    an original's first hour are summed from those counts; only the two boundary minutes
+    (holding its creation time and creation time + 1 h) are resolved from individual
+    reposts, through an equi-join on (original, minute).
+    """
     posts = unique_posts(read_posts(spark, data_dir), ts="created_at",
                          original_post_id="retweeted_status.id",
                          is_repost=F.col("retweeted_status").isNotNull())
     dated = posts.where(F.col("ts").isNotNull())
-    originals = dated.where(~F.col("is_repost")).select("post_id", F.col("ts").alias("created"))
-    reposts = dated.where("is_repost").select(F.col("original_post_id").alias("post_id"), "ts")
-    joined = reposts.join(originals, "post_id")
-    in_hour = (F.col("ts") >= F.col("created")) & \
-        (F.unix_micros("ts") < F.unix_micros("created") + F.lit(HOUR_US))
-    agg = joined.groupBy("post_id", "created").agg(
-        F.min("ts").alias("first"), F.count_if(in_hour).alias("n_first_hour"),
-        F.count("*").alias("n_total"))
-    return agg.select("post_id", _seconds_between("created", "first").alias("delay_s"),
-                      "n_first_hour", "n_total")
+    originals = dated.where(~F.col("is_repost")).select(
+        "post_id", F.col("ts").alias("created"),
+        F.unix_micros("ts").alias("c_us"))
+    reposts = dated.where("is_repost").select(
+        F.col("original_post_id").alias("post_id"), "ts",
+        slot_end_us("ts", MINUTE_US).alias("slot"))
+    per_min = reposts.groupBy("post_id", "slot").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first"))
+    joined = per_min.join(originals, "post_id")
+    c_slot = slot_end_us("created", MINUTE_US)
+    h_slot = F.col("c_us") + F.lit(HOUR_US) - F.pmod(F.col("c_us") + F.lit(HOUR_US), F.lit(MINUTE_US)) \
+        + F.lit(MINUTE_US)
+    interior = (F.col("slot") > c_slot) & (F.col("slot") < h_slot)
+    agg = joined.groupBy("post_id", "created", "c_us").agg(
+        F.min("first").alias("first"), F.sum("n").alias("n_total"),
+        F.sum(F.when(interior, F.col("n")).otherwise(F.lit(0))).alias("n_inner"))
+    # the two boundary minutes of each original, resolved repost by repost
+    edges = originals.select("post_id", "c_us", c_slot.alias("slot")).unionByName(
+        originals.select("post_id", "c_us", h_slot.alias("slot")))
+    in_hour = (F.unix_micros("ts") >= F.col("c_us")) & \
+        (F.unix_micros("ts") < F.col("c_us") + F.lit(HOUR_US))
+    boundary = reposts.join(edges.dropDuplicates(["post_id", "slot"]), ["post_id", "slot"]) \
+        .groupBy("post_id").agg(F.count_if(in_hour).alias("n_edge"))
+    out = agg.join(boundary, "post_id", "left")
+    return out.select(
+        "post_id", _seconds_between("created", "first").alias("delay_s"),
+        (F.col("n_inner") + F.coalesce("n_edge", F.lit(0))).cast("long").alias("n_first_hour"),
+        F.col("n_total").cast("long").alias("n_total"))
 
 
 # ----------------------------------------------------------------------- line feed

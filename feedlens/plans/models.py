@@ -70,8 +70,11 @@ def lang_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def repost_examples(posts: DataFrame, within: str = "1 hour") -> DataFrame:
     """Original posts with a label: reposted at least once within ``within`` of creation.
 
-    Reposts are linked to their original by ``retweeted_status.id``; the reposts of a
-    viral original are aggregated per original before the join.
+    Reposts are linked to their original by ``retweeted_status.id``; they are reduced to
+    one row per (original, slot of length ``within``) before the join, so a viral original
+    never brings all its reposts to one task. A slot's [first, last] repost range meets
+    [created, created + within) exactly when one of its reposts lies inside: a slot spans
+    less than ``within``, so its range cannot jump over the interval.
     """
     d = unique_posts(posts, ts="created_at", text="text", author=AUTHOR,
                      followers="user.followers_count", verified="user.verified",
@@ -79,12 +82,18 @@ def repost_examples(posts: DataFrame, within: str = "1 hour") -> DataFrame:
                      is_repost=F.col("retweeted_status").isNotNull())
     d = d.where(F.col("ts").isNotNull())
     originals = d.where(~F.col("is_repost") & F.col("author").isNotNull())
-    reposts = d.where("is_repost").select(F.col("original_post_id").alias("post_id"),
-                                          F.col("ts").alias("rts"))
     window_us = duration_us(within)
-    hits = reposts.join(originals.select("post_id", "ts"), "post_id") \
-        .where((F.col("rts") >= F.col("ts"))
-               & (F.unix_micros("rts") < F.unix_micros("ts") + F.lit(window_us))) \
+    # reposts per (original, slot of length ``within``) with their first and last time:
+    # enough to decide whether any repost falls in [created, created + within)
+    reposts = d.where("is_repost").select(
+        F.col("original_post_id").alias("post_id"), F.unix_micros("ts").alias("r_us"))
+    per_min = reposts.groupBy("post_id", (F.col("r_us") - F.pmod("r_us", F.lit(window_us)))
+                              .alias("slot")).agg(F.min("r_us").alias("r_min"),
+                                                  F.max("r_us").alias("r_max"))
+    starts = originals.select("post_id", F.unix_micros("ts").alias("c_us"))
+    hits = per_min.join(starts, "post_id") \
+        .where((F.col("r_max") >= F.col("c_us"))
+               & (F.col("r_min") < F.col("c_us") + F.lit(window_us))) \
         .select("post_id").distinct()
     labelled = originals.join(hits.withColumn("hit", F.lit(1.0)), "post_id", "left")
     return labelled.select(

@@ -14,6 +14,7 @@ from feedlens.functions.time import MICROS, duration_us, floor_ts, slot_end_us,
 from feedlens.operators.dedup import distinct_lines
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, unique_posts
+from feedlens.operators.topk import top_k
 from feedlens.operators.windows import (
     add_pane, distinct_in_windows, sliding_sums, window_ends_of_pane,
 )
@@ -347,6 +348,33 @@ def keyword_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("author").alias("n_authors"))
 
 
+HASHTAG = r"#([\p{L}\p{N}_]+)"
+
+
+def post_hashtags(text: Column | str) -> Column:
+    """Distinct lowercased hashtags of a text: '#' followed by letters, digits or '_'."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(HASHTAG), 1),
+                                        lambda t: F.lower(t)))
+
+
+def popular_hashtags(spark: SparkSession, data_dir: str, window: str = "60 minutes",
+                     slide: str = "1 minute", k: int = 10) -> DataFrame:
+    """Every slide, the k hashtags used by most posts of the last window (ties by tag).
+
+    Posts per (hashtag, pane) are counted with a partial aggregate and summed into the
+    windows; the per-window top k is a ``WindowGroupLimit``."""
+    w, s = duration_us(window), duration_us(slide)
+    posts = _texts(spark, data_dir).where(F.col("ts").isNotNull())
+    tags = add_pane(posts.select("ts", F.explode(post_hashtags("text")).alias("hashtag")),
+                    "ts", w, s)
+    panes = tags.groupBy("hashtag", "pane_end").agg(F.count("*").alias("n_posts"))
+    counts = sliding_sums(panes, ["hashtag"], ["n_posts"], w, s)
+    ranked = top_k(counts, ["window_end_us"], [F.desc("n_posts"), F.asc("hashtag")], k)
+    return ranked.select(to_ts(F.col("window_end_us")).alias("window_end"),
+                         F.col("rank").cast("int"), "hashtag", "n_posts")
+
+
 def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword tracking a post service applies before delivery, per delivery.
 
@@ -542,3 +570,17 @@ SELECT term_set, make_timestamp(epoch_us(created_at) // 3600000000 * 3600000000)
        CAST(count(DISTINCT "user".screen_name) AS BIGINT) AS n_authors
 FROM tagged WHERE created_at IS NOT NULL GROUP BY ALL
 """
+
+POPULAR_HASHTAGS_SQL = f"""
+WITH {_UNIQUE},
+t AS (SELECT post_id, epoch_us(created_at) AS us,
+             unnest(list_distinct(list_transform(
+               regexp_extract_all(text, '#([\\p{{L}}\\p{{N}}_]+)', 1), lambda x: lower(x)))) AS hashtag
+      FROM p WHERE created_at IS NOT NULL AND text IS NOT NULL),
+c AS (SELECT (us // 60000000 + k) * 60000000 AS e, hashtag, count(*) AS n_posts
+      FROM t, range(1, 61) r(k) GROUP BY ALL)
+SELECT make_timestamp(e) AS window_end, CAST(rank AS INTEGER) AS rank, hashtag,
+       CAST(n_posts AS BIGINT) AS n_posts
+FROM (SELECT *, row_number() OVER (PARTITION BY e ORDER BY n_posts DESC, hashtag) AS rank FROM c)
+WHERE rank <= 10
+"""

@@ -70,3 +70,16 @@ def test_quarantine_reasons(spark, sf_mid):
     assert reasons and all(r.startswith(("null", "repost")) for r in reasons)
     valid = read_posts(spark, sf_mid).where(feed.invalid_reason().isNull()).count()
     assert valid + q.count() == read_posts(spark, sf_mid).count()
+
+
+def test_popular_hashtags_against_sql(spark, sf_mid):
+    assert_same_rows(feed.popular_hashtags(spark, sf_mid), duck(sf_mid, feed.POPULAR_HASHTAGS_SQL))
+
+
+def test_hashtags_of_text(spark):
+    # made-up post texts
+    df = spark.createDataFrame([("Hoy #BigData y #bigdata2026, #Café! #x_y ##z https://t.co/a#frag",),
+                                (None,)], "text string")
+    got = [r[0] for r in df.select(feed.post_hashtags("text")).collect()]
+    assert got[0] == ["bigdata", "bigdata2026", "café", "x_y", "z", "frag"]
+    assert got[1] is None

@@ -74,3 +74,24 @@ def test_repost_prediction_scores_every_held_out_original(spark, sf_small):
     rows = out.collect()
     assert rows and all(r.post_id % 7 == 0 for r in rows)
     assert all(0.0 <= r.p_repost <= 1.0 and (r.p_repost >= 0.5) == r.predicted for r in rows)
+
+
+REPOST_LABEL_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) rn
+                          FROM posts) WHERE rn = 1),
+o AS (SELECT post_id, created_at FROM p WHERE retweeted_status IS NULL AND created_at IS NOT NULL
+        AND "user".screen_name IS NOT NULL),
+r AS (SELECT retweeted_status.id AS oid, created_at FROM p
+      WHERE retweeted_status IS NOT NULL AND created_at IS NOT NULL)
+SELECT o.post_id, CASE WHEN EXISTS (SELECT 1 FROM r WHERE r.oid = o.post_id
+         AND r.created_at >= o.created_at
+         AND epoch_us(r.created_at) < epoch_us(o.created_at) + 3600000000) THEN 1.0 ELSE 0.0 END AS label
+FROM o
+"""
+
+
+def test_repost_labels_match_definition(spark, sf_mid):
+    from feedlens.sources.tables import read_posts
+
+    got = models.repost_examples(read_posts(spark, sf_mid)).select("post_id", "label")
+    assert_same_rows(got, duck(sf_mid, REPOST_LABEL_SQL))

@@ -20,6 +20,13 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column | str],
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(k))
 
 
+def first_rows_per_window(df: DataFrame, order_by: list[Column | str], n: int = 10,
+                          window_col: str = "window_end") -> DataFrame:
+    """The first ``n`` rows of each window in an explicit order: the per-slide preview a
+    monitoring sink prints or stores, without collecting whole windows."""
+    return top_k(df, [window_col], order_by, n, rank_col="row")
+
+
 def global_rank(df: DataFrame, order_by: list[Column | str], rank_col: str = "rank") -> DataFrame:
     """A 1-based rank over the whole table without funnelling it through one task.
 

@@ -5,9 +5,10 @@ from feedlens.sources.tables import (
     read_table, read_posts, read_line_feed, read_doc_lines, read_stop_terms,
     read_track_terms, read_text_files,
 )
+from feedlens.sources.streams import line_stream, post_stream
 
 __all__ = [
     "POSTS_SCHEMA", "LINE_FEED_SCHEMA", "DOC_LINES_SCHEMA", "STOP_TERMS_SCHEMA",
     "TRACK_TERMS_SCHEMA", "read_table", "read_posts", "read_line_feed", "read_doc_lines",
-    "read_stop_terms", "read_track_terms", "read_text_files",
+    "read_stop_terms", "read_track_terms", "read_text_files", "line_stream", "post_stream",
 ]

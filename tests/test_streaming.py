@@ -91,3 +91,27 @@ def test_upsert_stream_counts_deliveries_and_keeps_earliest(spark, workdir):
     assert r.received_at == BASE.replace(tzinfo=None) + dt.timedelta(seconds=2)
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
     assert quarantine.where(F.col("post_id") == 2).count() == 1
+
+
+def test_raw_text_line_stream_is_stamped(spark, workdir):
+    from feedlens.sources.streams import line_stream
+    from feedlens.streaming.runner import run_until_drained
+
+    src = os.path.join(workdir, "lines")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("hola mundo\nsecond line\r\n")
+    seen = []
+    run_until_drained(line_stream(spark, src), lambda df, _: seen.extend(df.collect()),
+                      os.path.join(workdir, "ckpt"))
+    assert sorted(r.line for r in seen) == ["hola mundo", "second line\r"]
+    assert all(r.received_at is not None for r in seen)
+
+
+def test_first_rows_per_window(spark):
+    from feedlens.operators.topk import first_rows_per_window
+
+    df = spark.createDataFrame([(1, "a", 3), (1, "b", 5), (1, "c", 1), (2, "d", 2)],
+                               "window_end int, word string, n int")
+    got = first_rows_per_window(df, [F.desc("n")], 2).orderBy("window_end", "row").collect()
+    assert [(r.window_end, r.word, r.row) for r in got] == [(1, "b", 1), (1, "a", 2), (2, "d", 1)]

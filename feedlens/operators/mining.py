@@ -7,10 +7,8 @@ extra key on every aggregate and join, so all groups are mined together in one p
 itemset size:
 
 1. B and the threshold ``ceil(min_support * B)`` per group (double arithmetic).
-2. Frequent single items per group. Since every frequent item holds at least a share
-   ``min_support`` of the group's item occurrences, a group has at most
-   ``avg basket size / min_support`` of them, so that list per group is small.
-3. Each basket is cut to its group's frequent items, sorted.
+2. Frequent single items per group.
+3. Each basket is cut to its group's frequent items (a semi-join on group and item), sorted.
 4. Level k+1 extends every frequent k-itemset row of a basket by each of the basket's
    later items; candidates are counted per (group, itemset) with a partial aggregate and
    only frequent ones survive into the next level (anti-monotonicity).
@@ -71,19 +69,19 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
         basket_thresholds(baskets, g, min_support, min_count)
     thr = _sized(thr.select(*g, "min_count").checkpoint(eager=True))
 
-    singles = baskets.select(*g, F.explode(items).alias("item")) \
-        .groupBy(*g, "item").agg(F.count("*").alias("freq"))
+    exploded = baskets.select(*g, basket_id, F.explode(items).alias("item"))
+    singles = exploded.groupBy(*g, "item").agg(F.count("*").alias("freq"))
     level1 = singles.join(thr, g).where(F.col("freq") >= F.col("min_count")) \
         .select(*g, "item", "freq").checkpoint(eager=True)
     results = [level1.select(*g, F.array("item").alias("items"), "freq")]
     if max_size == 1:
         return results[0]
 
-    fsets = level1.groupBy(*g).agg(F.collect_list("item").alias("fset"))
-    cut = _join_small(baskets.select(*g, basket_id, items), fsets, g).select(
-        *g, basket_id,
-        F.array_sort(F.filter(items, lambda x: F.array_contains(F.col("fset"), x))).alias("fitems"))
-    cut = cut.where(F.size("fitems") >= 2)
+    # cut each basket to its group's frequent items with a semi-join, which holds for any
+    # number of frequent items (an absolute threshold can make that number large)
+    cut = exploded.join(level1.select(*g, "item"), [*g, "item"], "left_semi") \
+        .groupBy(*g, basket_id).agg(F.array_sort(F.collect_list("item")).alias("fitems")) \
+        .where(F.size("fitems") >= 2)
     # level-1 rows: each frequent item of a basket with the items after it
     cur = cut.select(*g, basket_id, F.posexplode("fitems").alias("pos", "item"), "fitems") \
         .select(*g, basket_id, F.array("item").alias("itemset"),

@@ -349,7 +349,7 @@ def tracked_retweet_leaderboard(spark: SparkSession, data_dir: str, window: str
     in the window, counting only reposts whose text mentions the set.
 
     Window ends run per set from the first above its earliest edge to the first above its
-    latest; the per-set bounds are one row per set, broadcast to the counts."""
+    latest; the per-set bounds are one row per set, broadcast once their size is checked."""
     w, s = duration_us(window), duration_us(slide)
     edges = repost_edges(read_posts(spark, data_dir), with_text=True)
     tagged = tag_term_sets(edges, "text", read_track_terms(spark, data_dir)).drop("text")
@@ -361,7 +361,7 @@ def tracked_retweet_leaderboard(spark: SparkSession, data_dir: str, window: str
     panes = add_pane(tagged, "ts", w, s).select("term_set", "retweeted", "retweeter", "pane_end")
     counts = distinct_in_windows(panes, ["term_set", "retweeted"], "retweeter", w, s,
                                  end_col="e", out_col="n_retweeters") \
-        .join(F.broadcast(bounds), "term_set") \
+        .join(_maybe_broadcast(bounds), "term_set") \
         .where((F.col("e") >= F.col("lo")) & (F.col("e") <= F.col("hi")))
     ranked = top_k(counts, ["term_set", "e"], [F.desc("n_retweeters"), F.asc("retweeted")], k)
     return ranked.select("term_set", to_ts(F.col("e")).alias("window_end"),

@@ -65,6 +65,8 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
     """
     checkpoint_root(baskets.sparkSession)
     g = list(groups)
+    # baskets are read by several actions below; materialise them once
+    baskets = baskets.select(*g, basket_id, items).checkpoint(eager=True)
     thr = thresholds if thresholds is not None else \
         basket_thresholds(baskets, g, min_support, min_count)
     thr = _sized(thr.select(*g, "min_count").checkpoint(eager=True))

@@ -22,7 +22,7 @@ from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, repost_edges, unique_posts
 from feedlens.operators.topk import global_rank, top_k
 from feedlens.operators.windows import (
-    add_pane, distinct_in_windows, expired_zeros, sliding_sums, time_bounds,
+    add_pane, distinct_in_windows, expired_zeros, pane_length, sliding_sums, time_bounds,
 )
 from feedlens.sources.tables import read_posts, read_track_terms
 
@@ -130,11 +130,14 @@ def live_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
     """
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
-    bounds = time_bounds(edges, "ts", s)
-    if bounds is None:
-        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
-    lo, hi = bounds
     panes = edge_panes(edges, w, s).checkpoint(eager=True)
+    pane_bounds = panes.agg(F.min("pane_end"), F.max("pane_end")).collect()[0]
+    if pane_bounds[0] is None:
+        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
+    g = pane_length(w, s)
+    # first and last window end above the earliest and latest edge
+    lo = pane_bounds[0] - g + s - (pane_bounds[0] - g) % s
+    hi = pane_bounds[1] - g + s - (pane_bounds[1] - g) % s
     authors = distinct_in_windows(panes, ["retweeted"], "retweeter", w, s, lo_us=lo, hi_us=hi,
                                   end_col="e", out_col="n_retweeters")
     leaders = top_k(authors, ["e"], [F.desc("n_retweeters"), F.asc("retweeted")], k) \
@@ -264,6 +267,8 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
     edges inside the windows, as an incremental job keeps it."""
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
+    # the edges feed several actions (bounds, pairs, window counts); materialise them once
+    edges = edges.checkpoint(eager=True)
     bounds = bounds or time_bounds(edges, "ts", s)
     if bounds is None or bounds[0] > bounds[1]:
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)

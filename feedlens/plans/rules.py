@@ -124,6 +124,7 @@ def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
     """(itemsets, thresholds) of every sliding window of baskets ``b`` (post_id, ts,
     items), keyed by window end ``e`` in micros; None when there is no window."""
     w, s = duration_us(window), duration_us(slide)
+    b = b.select("post_id", "ts", "items").checkpoint(eager=True)
     bounds = bounds or time_bounds(b, "ts", s)
     if bounds is None or bounds[0] > bounds[1]:
         return None

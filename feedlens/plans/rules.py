@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import basket_items, letter_tokens, long_tokens
-from feedlens.functions.time import duration_us, slot_end_us, to_ts
+from feedlens.functions.time import duration_us, to_ts
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.mining import (
     association_rules as derive_rules, basket_thresholds, mine_itemsets,

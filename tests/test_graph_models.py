@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from feedlens.plans import graph, models
 from tests.util import assert_same_rows, duck

@@ -60,7 +60,8 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     XOR-combined, plus its line count; these are partial aggregates, so even the largest
     file never needs one task. Files sharing a fingerprint are then verified line by line
     against the group's smallest path with an equi-join on (group, line_no), so hash
-    collisions cannot produce false duplicates.
+    collisions cannot produce false duplicates. Only the candidate files' lines are read a
+    second time, once.
     """
     lines = read_doc_lines(spark, data_dir).select("path", "line_no", "line")
     prints = lines.groupBy("path").agg(
@@ -71,12 +72,12 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = prints.groupBy("n_lines", "h1", "h2").agg(
         F.min("path").alias("group_path"), F.count("*").alias("n"))
     members = prints.join(groups.where(F.col("n") > 1), ["n_lines", "h1", "h2"]) \
-        .select("path", "group_path", "n_lines")
-    # verify every member line by line against its group's representative
-    rep_lines = lines.join(members.where(F.col("path") == F.col("group_path"))
-                           .select(F.col("path"), F.col("group_path")), "path") \
+        .select("path", "group_path", "n_lines").checkpoint(eager=True)
+    # lines of candidate files only, read once and verified against their group's
+    # representative (the group's smallest path) line by line
+    member_lines = lines.join(members.select("path", "group_path"), "path").checkpoint(eager=True)
+    rep_lines = member_lines.where(F.col("path") == F.col("group_path")) \
         .select("group_path", "line_no", F.col("line").alias("rep_line"))
-    member_lines = lines.join(members.select("path", "group_path"), "path")
     matched = member_lines.join(rep_lines, ["group_path", "line_no"]) \
         .where(F.col("line") == F.col("rep_line")) \
         .groupBy("path", "group_path").agg(F.count("*").alias("same"))

@@ -46,6 +46,11 @@ def invalid_reason() -> Column:
 
 CLEAN_POST_COLUMNS = ["post_id", "ts", "author", "author_id", "text", "lang", "is_retweet",
                       "retweeted_author", "retweeted_post_id", "received_at", "n_deliveries"]
+# The clean post table as stored (partitioned by the UTC day of ts).
+CLEAN_POST_SCHEMA = ("post_id bigint, ts timestamp, author string, author_id bigint, text string, "
+                     "lang string, is_retweet boolean, retweeted_author string, "
+                     "retweeted_post_id bigint, received_at timestamp, n_deliveries bigint, "
+                     "day date")
 
 
 def clean_posts(deliveries: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def post_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     then return the clean table as written."""
     out_dir = out_dir or scratch_path(spark, "post_ingest")
     posts_path, _ = write_post_ingest(spark, data_dir, out_dir)
-    return spark.read.parquet(posts_path).select(*CLEAN_POST_COLUMNS)
+    return spark.read.schema(CLEAN_POST_SCHEMA).parquet(posts_path).select(*CLEAN_POST_COLUMNS)
 
 
 # ------------------------------------------------------------------ delivery monitors

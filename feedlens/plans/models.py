@@ -57,6 +57,9 @@ def lang_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = lang_examples(read_posts(spark, data_dir)).checkpoint(eager=True)
     train = examples.where(~_held_out())
     test = examples.where(_held_out())
+    if train.isEmpty():
+        return spark.createDataFrame([], "post_id bigint, lang string, predicted string, "
+                                         "p_en double")
     stages = _text_features() + [
         LogisticRegression(featuresCol="idf", labelCol="label", maxIter=30, regParam=1e-3)]
     model = Pipeline(stages=stages).fit(train)
@@ -109,6 +112,9 @@ def repost_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = repost_examples(read_posts(spark, data_dir)).checkpoint(eager=True)
     train = examples.where(~_held_out())
     test = examples.where(_held_out())
+    if train.isEmpty():
+        return spark.createDataFrame([], "post_id bigint, author string, reposted boolean, "
+                                         "predicted boolean, p_repost double")
     author_tok = SQLTransformer(statement="SELECT *, array(author) AS author_tokens FROM __THIS__")
     author_tf = HashingTF(inputCol="author_tokens", outputCol="author_tf", numFeatures=1 << 12)
     stages = [author_tok, author_tf] + _text_features() + [

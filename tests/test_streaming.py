@@ -115,3 +115,13 @@ def test_first_rows_per_window(spark):
                                "window_end int, word string, n int")
     got = first_rows_per_window(df, [F.desc("n")], 2).orderBy("window_end", "row").collect()
     assert [(r.window_end, r.word, r.row) for r in got] == [(1, "b", 1), (1, "a", 2), (2, "d", 1)]
+
+
+def test_stream_with_only_empty_batches(spark, workdir):
+    src, root = os.path.join(workdir, "posts"), os.path.join(workdir, "alerts")
+    terms = spark.createDataFrame([("clima", "lluvia")], "term_set string, term string")
+    # two batches, neither mentioning a tracked keyword
+    _write(spark, [_post(1, 0, 1, "nada")], POSTS_SCHEMA, src)
+    _write(spark, [_post(2, 5, 1, "tampoco")], POSTS_SCHEMA, src)
+    assert jobs.keyword_alert_stream(spark, src, root, terms).count() == 0
+    assert jobs.post_rate_stream(spark, src, os.path.join(workdir, "rate")).count() == 1

@@ -20,13 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from feedlens.llm.texts import SLICE_BYTES, utf8
 
 UNKNOWN = "und"
 
-#: Labelled texts learnt from per language: those whose ids have the smallest hashes.
+#: Labelled texts learnt from per language, on average.
 SAMPLE_PER_LANGUAGE = 400
 #: A context is kept as a node of the trees if it occurs so often in the sample.
 MIN_CONTEXT = 8
@@ -139,16 +138,14 @@ def build_trees(counts: list[tuple[str, int, int]], min_context: int = MIN_CONTE
 
 
 def learn_trees(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTrees | None:
-    """Fit to ``per_language`` texts of each label; None without labelled texts.
+    """Fit to about ``per_language`` texts of each label; None without labelled texts.
 
-    ``labelled`` has doc_id, text and lang.
+    ``labelled`` has doc_id, text and lang. Texts are drawn by a hash of their ids.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (
-        labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("doc_id").distinct()
-    )
-    counts = _count_contexts(labelled.where(F.col("lang").isNotNull()).join(F.broadcast(ids), "doc_id")).collect()
+    labelled = labelled.where(F.col("lang").isNotNull())
+    share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    drawn = labelled.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * F.col("share"))
+    counts = _count_contexts(drawn).collect()
     return build_trees([tuple(x) for x in counts]) if counts else None
 
 

@@ -4,9 +4,10 @@ Two texts are linked if the Jaccard similarity of their sets of five-word runs i
 Texts with the same words are one to begin with. The rest go into a MinHash LSH forest: each
 tree sorts the texts by the prefix of a signature, and matched prefixes are shortened level by
 level until pairs at the threshold are found with the target recall. On each level a text meets
-the first text of its prefix only, so that a group of copies gives as many pairs as it has
-members; texts of one prefix that are still unconnected after that are compared pair by pair.
-Every pair is verified on the full sets before it links anything.
+the first text of its prefix and its neighbours there, and is linked with the most similar of
+them, so that a group of copies gives pairs in proportion to its members. Texts of one prefix
+that are still unconnected after that are compared pair by pair. Every pair is verified on the
+full sets before it links anything.
 
 Texts of fewer than five words are compared as one run. Null texts and texts without a word are
 never linked. ``doc_id`` identifies a document; repeated rows are returned as often as they occur.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedlens.llm.stored import stored
 from feedlens.llm.texts import hashed_words, mix
@@ -32,9 +34,16 @@ RECALL = 0.995
 TREES = 16
 DEPTH = 8
 
-#: Of 128 four-bit samples of two signatures, so many may differ: four standard deviations
-#: more than at the threshold. Saves reading the sets of clearly different texts.
-MAX_UNLIKE = 42
+#: Values of a signature; the forest uses the first ones.
+VALUES = 256
+#: So many values may differ in four bits: three standard deviations more than at the
+#: threshold. Saves reading the sets of clearly different texts.
+MAX_UNLIKE = 66
+
+#: A text is first verified against so many of the texts it meets, the most similar ones.
+PARTNERS = 4
+#: Texts of one prefix are ordered in portions of about this size to find neighbours.
+PORTION = 500
 
 
 def forest_depths(threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[int, ...]:
@@ -62,8 +71,8 @@ def _signatures(documents: DataFrame) -> DataFrame:
     """(doc_id, words, one, two, trees, sketch): two digests of the words in order, the forest's
     prefixes for each depth, and the packed samples. Texts without words have no row."""
     random = np.random.default_rng(7)
-    scale = random.integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    shift = random.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
+    scale = random.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    shift = random.integers(0, 1 << 32, VALUES, dtype=np.uint32)
     depths = forest_depths()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +131,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
 def _unlike(a: str, b: str) -> Column:
     """How many of the packed samples differ."""
     total = F.lit(0)
-    for k in range(TREES * DEPTH // 16):
+    for k in range(VALUES // 16):
         x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
@@ -154,24 +163,37 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     # every prefix that several texts share, on each level, with the first text that has it
     prefixes = texts.select("id", F.posexplode("trees").alias("level", "prefix"))
     prefixes = prefixes.withColumn("level", F.floor(F.col("level") / TREES).cast("int"))
-    shared = prefixes.groupBy("level", "prefix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(prefixes.join(shared.drop("last"), ["level", "prefix"]))
+    shared = prefixes.groupBy("level", "prefix").agg(F.min("id").alias("first"), F.count("*").alias("many")).where("many > 1")
+    members = stored(prefixes.join(shared, ["level", "prefix"]))
     sets = stored(_shingle_sets(documents.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")).dropDuplicates(["id"]))
-    sketches = texts.select("id", "sketch")
 
-    meetings = members.where("first < id").groupBy("first", "id").agg(F.count("*").alias("trees"))
-    best = meetings.groupBy("id").agg(F.max_by("first", F.struct("trees", "first")).alias("first"))
-    links = stored(_verified(best.select(F.col("first").alias("src"), F.col("id").alias("dst")), sets))
+    place = F.xxhash64("id", "prefix")
+    portion = Window.partitionBy("level", "prefix", F.pmod(place, F.ceil(F.col("many") / PORTION))).orderBy(place, "id")
+    met = F.array("first", F.lag("id", 1).over(portion), F.lag("id", 2).over(portion))
+    meetings = members.select("id", met.alias("met")).select("id", F.explode("met").alias("other_id"))
+    meetings = meetings.where("id <> other_id").distinct()
+    sketches = texts.select("id", "sketch")
+    meetings = meetings.join(sketches, "id").join(sketches.toDF("other_id", "other_sketch"), "other_id")
+    meetings = meetings.withColumn("unlike", _unlike("sketch", "other_sketch")).where(F.col("unlike") <= MAX_UNLIKE)
+    nearest = F.slice(F.array_sort(F.collect_set(F.struct("unlike", "other_id"))), 1, PARTNERS)
+    pairs = meetings.groupBy("id").agg(nearest.alias("others"))
+    pairs = pairs.select("id", F.explode("others.other_id").alias("other_id"))
+    pairs = pairs.select(F.least("id", "other_id").alias("src"), F.greatest("id", "other_id").alias("dst")).distinct()
+    links = stored(_verified(pairs, sets))
     groups = connected_components(links)
 
     # what a prefix on the last level still holds apart
     last = members.where(F.col("level") == len(forest_depths()) - 1).select("prefix", "id")
     placed = last.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = placed.groupBy("prefix").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = placed.join(apart.select("prefix"), "prefix").join(sketches, "id")
-    other = left.select("prefix", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "sketch")))
+    keys = F.slice("trees", 1 + TREES * (len(forest_depths()) - 1), TREES)
+    left = placed.join(apart.select("prefix"), "prefix").join(texts.select("id", "sketch", keys.alias("keys")), "id")
+    other = left.select("prefix", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "sketch", "keys")))
     close = (F.col("component") < F.col("other_component")) & (_unlike("sketch", "other_sketch") <= MAX_UNLIKE)
-    rest = left.join(other, "prefix").where(close).select(F.col("id").alias("src"), F.col("other_id").alias("dst")).distinct()
+    # texts that share several prefixes are compared under the first of them
+    agreed = F.filter(F.arrays_zip("keys", "other_keys"), lambda x: x["keys"] == x["other_keys"])
+    rest = left.join(other, "prefix").where(close & (F.element_at(agreed, 1)["keys"] == F.col("prefix")))
+    rest = rest.select(F.least("id", "other_id").alias("src"), F.greatest("id", "other_id").alias("dst"))
     links = stored(links.union(_verified(rest.join(links, ["src", "dst"], "left_anti"), sets)))
 
     groups = connected_components(links).withColumnRenamed("node", "id")

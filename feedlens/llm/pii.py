@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.stored import stored
+
 KINDS = ("email", "ip", "card", "phone", "term")
 MARKS = ("[EMAIL]", "[IP]", "[CARD]", "[PHONE]", "[TERM]", "")
 
@@ -141,7 +143,7 @@ def find_personal_data(
     """
     row = F.xxhash64("doc_id", "text")
     spans = _protected(F.coalesce("text", F.lit("")))
-    holders = documents.withColumns({"row": row, "spans": spans}).where(F.size("spans") > 0)
+    holders = stored(documents.withColumns({"row": row, "spans": spans}).where(F.size("spans") > 0))
     terms = revealing_terms(holders.select("row", "text", "spans"), documents, least_contexts, generalise_from, remove_from)
     none = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string, kind: int>>)")
     held = holders.join(terms, "row", "left").withColumn("found", F.concat("spans", F.coalesce("terms", none)))

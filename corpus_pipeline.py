@@ -6,10 +6,15 @@ stage's result to the shared checkpoint folder and hands it to the next.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.decontamination import drop_contaminated
 from feedlens.llm.language import UNKNOWN, learn_trees, predict_language
+from feedlens.llm.near_duplicates import drop_near_duplicates
+from feedlens.llm.pieces import encode_texts
 from feedlens.llm.pii import mask_personal_data
 from feedlens.llm.stored import stored
 
@@ -22,12 +27,33 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return drop_near_duplicates(docs)
+
+
+def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain items of the benchmark table."""
+    return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask personal data; every document stays."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-STAGES = [("language", identify_language), ("personal data", mask_private)]
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The texts as ids of ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names."""
+    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+STAGES = [
+    ("language", identify_language),
+    ("near duplicates", keep_one_copy),
+    ("benchmark", remove_benchmarks),
+    ("personal data", mask_private),
+    ("pieces", encode),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

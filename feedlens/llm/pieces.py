@@ -60,62 +60,64 @@ class PieceModel:
         self.byte_of = {k: b for b, k in self.bytes.items()}
         self.words: dict[str, tuple[float, tuple[int, ...], float]] = {}
 
-    def lattice(self, word: str) -> tuple[list[float], list[list[Arc]], list[Arc]]:
-        """The best score up to each position, the pieces that end there, and the best of them."""
+    def as_bytes(self, char: str) -> tuple[float, tuple[int, ...]]:
+        """Score and ids of a character that has no piece."""
+        data = (_SPACE if char == _LITERAL else char).encode()
+        return _BYTE_SCORE * len(data), tuple([self.bytes[b] for b in data])
+
+    def look_up(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """A word's best score and pieces, and how much the next best segmentation loses.
+
+        That one leaves the best path at some position for the second best way to get there.
+        """
         size, get = len(word), self.table.get
         best = [0.0] + [-math.inf] * size
-        arcs: list[list[Arc]] = [[] for _ in range(size + 1)]
-        last: list[Arc] = [(0, 0.0, ())] * (size + 1)
+        second = [-math.inf] * (size + 1)
+        came: list = [None] * (size + 1)
         for start in range(size):
             so_far = best[start]
             end = start + 1
-            piece = get(word[start:end])
-            if not piece:  # a character without a piece is written as bytes
-                data = (_SPACE if word[start] == _LITERAL else word[start]).encode()
-                arc = (start, _BYTE_SCORE * len(data), tuple([self.bytes[b] for b in data]))
-                arcs[end].append(arc)
-                if so_far + arc[1] > best[end]:
-                    best[end], last[end] = so_far + arc[1], arc
+            piece = get(word[start:end]) or self.as_bytes(word[start])
             while piece is not None:  # else no longer piece begins like this
                 if piece:
-                    score = piece[0]
-                    arc = (start, score, piece[1])
-                    arcs[end].append(arc)
-                    if so_far + score > best[end]:
-                        best[end], last[end] = so_far + score, arc
+                    score = so_far + piece[0]
+                    if score > best[end]:
+                        second[end] = best[end]
+                        best[end] = score
+                        came[end] = (start, piece[1])
+                    elif score > second[end]:
+                        second[end] = score
                 if end == size:
                     break
                 end += 1
                 piece = get(word[start:end])
-        return best, arcs, last
-
-    def look_up(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        """A word's best score and pieces, and how much the next best segmentation loses."""
-        best, arcs, last = self.lattice(word)
-        size = len(word)
-        rest = [-math.inf] * size + [0.0]
-        on_path = size
-        ids: tuple[int, ...] = ()
-        second = -math.inf
-        for end in range(size, 0, -1):
-            after = rest[end]
-            chosen = None
-            if end == on_path:
-                chosen = last[end]
-                on_path = chosen[0]
-                ids = chosen[2] + ids
-            for arc in arcs[end]:
-                start, score, _ = arc
-                score += after
-                if score > rest[start]:
-                    rest[start] = score
-                if arc is not chosen and best[start] + score > second:
-                    second = best[start] + score
-        return best[size], ids, best[size] - second
+        at, ids, gap = size, (), math.inf
+        while at:
+            if best[at] - second[at] < gap:
+                gap = best[at] - second[at]
+            at, piece = came[at]
+            ids = piece + ids
+        return best[size], ids, gap
+
+    def lattice(self, word: str) -> tuple[list[float], list[list[Arc]]]:
+        """The best score up to each position, and the pieces that end there."""
+        best = [0.0] + [-math.inf] * len(word)
+        arcs: list[list[Arc]] = [[] for _ in best]
+        for start in range(len(word)):
+            piece = self.table.get(word[start]) or self.as_bytes(word[start])
+            for end in range(start + 1, len(word) + 1):
+                if end > start + 1:
+                    piece = self.table.get(word[start:end])
+                if piece is None:
+                    break
+                if piece:
+                    arcs[end].append((start, *piece))
+                    best[end] = max(best[end], best[start] + piece[0])
+        return best, arcs
 
     def search(self, word: str) -> list[Segmentation]:
         """The best segmentations of a word, by falling score."""
-        best, arcs, _ = self.lattice(word)
+        best, arcs = self.lattice(word)
         found: list[Segmentation] = []
         queue: list[tuple] = [(-best[-1], len(word), 0, 0.0, None)]
         pushed = 0

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from feedlens.llm.stored import stored
+
 #: How the byte-pair vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -92,7 +94,7 @@ class TokenLedger:
         seq = F.col("seq") if "seq" in changes.columns else F.lit(0)
         order = Window.partitionBy("doc_id", "version").orderBy(seq.desc(), F.desc_nulls_last("tokens"), "source", "lang")
         new = changes.withColumn("place", F.row_number().over(order)).where("place = 1")
-        new = new.select("doc_id", "version", F.struct("source", "lang", "tokens").alias("new"))
+        new = stored(new.select("doc_id", "version", F.struct("source", "lang", "tokens").alias("new")))
         held = self.rows().join(new, ["doc_id", "version"], "left_semi").groupBy("doc_id", "version", "source", "lang", "tokens").agg(F.sum("sign").alias("n")).where("n > 0")
         old = held.select("doc_id", "version", F.struct("source", "lang", "tokens").alias("old"))
         both = new.join(old, ["doc_id", "version"], "left").where(~F.col("new").eqNullSafe(F.col("old")))

@@ -144,7 +144,8 @@ def learn_trees(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    drawn = labelled.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * F.col("share"))
+    drawn = labelled.join(F.broadcast(share), "lang")  # one row per language
+    drawn = drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * F.col("share"))
     counts = _count_contexts(drawn).collect()
     return build_trees([tuple(x) for x in counts]) if counts else None
 

@@ -9,7 +9,7 @@ Word frequencies are counted over all documents. The network is trained where th
 every partition trains a copy on its own share of words, and the copies are averaged, weighted
 by the words they saw, before the next round. All sums grow with the corpus; the network doesn't.
 
-Null and empty texts have no words and score 0. Repeated rows get equal scores.
+Null and empty texts have no words and score 0. Repeated rows get equal scores, up to rounding.
 """
 
 from __future__ import annotations

@@ -121,8 +121,12 @@ class PieceModel:
         found: list[Segmentation] = []
         queue: list[tuple] = [(-best[-1], len(word), 0, 0.0, None)]
         pushed = 0
+        visits = [0] * (len(word) + 1)  # no position lies on more of the best paths than there are
         while queue and len(found) < self.n_best:
             _, at, _, tail, path = heapq.heappop(queue)
+            visits[at] += 1
+            if visits[at] > self.n_best:
+                continue
             if at == 0:
                 ids: list[int] = []
                 while path:

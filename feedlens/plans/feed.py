@@ -353,11 +353,12 @@ def keyword_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("author").alias("n_authors"))
 
 
-HASHTAG = r"#([\p{L}\p{N}_]+)"
+HASHTAG = r"(?:^|[^\p{L}\p{N}_/])#([\p{L}\p{N}_]+)"
 
 
 def post_hashtags(text: Column | str) -> Column:
-    """Distinct lowercased hashtags of a text: '#' followed by letters, digits or '_'."""
+    """Distinct lowercased hashtags of a text: '#' followed by letters, digits or '_',
+    and not inside a word or link."""
     text = F.col(text) if isinstance(text, str) else text
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(HASHTAG), 1),
                                         lambda t: F.lower(t)))
@@ -387,7 +388,7 @@ def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     word of the phrase appears, in any order and ignoring case, as a term of the post's
     text, where hashtags (``#word``), mentions (``@name``) and words inside links count
     as terms. A repost also matches on its original's author name. Returns every
-    delivery that passes, with the first matching set per delivery's post.
+    delivery that passes, once per matching set; stored copies of a delivery count once.
     """
     raw = read_posts(spark, data_dir).select(
         "post_id", "received_at", "created_at", "text",
@@ -396,9 +397,7 @@ def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.array(F.lower(F.coalesce("original_author", F.lit("")))))
     track = read_track_terms(spark, data_dir).select(
         "term_set", F.split(F.lower(F.trim("term")), " +").alias("words"))
-    rows = track.collect() if track.limit(10_001).count() <= 10_000 else None
-    if rows is None:
-        raise ValueError("too many tracked phrases to compile into the filter")
+    rows = track.collect()
     sets: dict[str, list[list[str]]] = {}
     for r in rows:
         sets.setdefault(r.term_set, []).append([w for w in r.words if w])
@@ -406,7 +405,7 @@ def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = F.array(*[F.when(_any_phrase(phrases), F.lit(name))
                         for name, phrases in sorted(sets.items())])
     tagged = with_terms.withColumn("term_set", F.explode(F.filter(matched, lambda x: x.isNotNull())))
-    return tagged.select("term_set", "post_id", "received_at", "created_at")
+    return tagged.select("term_set", "post_id", "received_at", "created_at").distinct()
 
 
 def _any_phrase(phrases: list[list[str]]) -> Column:
@@ -580,7 +579,7 @@ POPULAR_HASHTAGS_SQL = f"""
 WITH {_UNIQUE},
 t AS (SELECT post_id, epoch_us(created_at) AS us,
              unnest(list_distinct(list_transform(
-               regexp_extract_all(text, '#([\\p{{L}}\\p{{N}}_]+)', 1), lambda x: lower(x)))) AS hashtag
+               regexp_extract_all(text, '(?:^|[^\\p{{L}}\\p{{N}}_/])#([\\p{{L}}\\p{{N}}_]+)', 1), lambda x: lower(x)))) AS hashtag
       FROM p WHERE created_at IS NOT NULL AND text IS NOT NULL),
 c AS (SELECT (us // 60000000 + k) * 60000000 AS e, hashtag, count(*) AS n_posts
       FROM t, range(1, 61) r(k) GROUP BY ALL)

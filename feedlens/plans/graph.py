@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators.components import connected_components
 from feedlens.operators.posts import network_links
 from feedlens.operators.topk import global_rank
 from feedlens.session import checkpoint_root
@@ -27,8 +28,7 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank scores (summing to 1) of the nodes of ``links`` (src, dst).
 
     Nodes are all names on any link, self-links included; a self-link or repeated link
@@ -53,7 +53,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                 F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).count() / n
-    for round_no in range(1, max_rounds + 1):
+    while True:
         flow = weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src") \
             .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("inflow"))
         new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
@@ -81,36 +81,11 @@ def retweet_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_rank(scores, [F.desc("score"), F.asc("account")])
 
 
-def connected_components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component) where component is the smallest node name of its undirected
-    connected group, by minimum-label propagation until no label changes."""
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    pairs = links.where(F.col("src") != F.col("dst"))
-    both = pairs.select(F.col("src").alias("a"), F.col("dst").alias("b")) \
-        .union(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct() \
-        .checkpoint(eager=True)
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))) \
-        .distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels.select(F.col("node").alias("a"), "label"), "a") \
-            .groupBy("b").agg(F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("b", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-        new = _keep(new)
-        changed = new.agg(F.count_if("changed")).collect()[0][0]
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of accounts in the repost network, ignoring direction."""
     links = network_links(read_posts(spark, data_dir)).select(
         F.col("retweeter").alias("src"), F.col("retweeted").alias("dst"))
+    checkpoint_root(spark)
     comp = connected_components(links)
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("account"), "component", "size")

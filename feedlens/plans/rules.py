@@ -27,18 +27,13 @@ from feedlens.sources.tables import read_posts, read_stop_terms, read_track_term
 
 WINDOW, SLIDE = "10 minutes", "1 minute"
 SUPPORT, CONFIDENCE = 0.05, 0.5
-# Stop-word lists are compiled into the query as a literal set up to this size.
-MAX_INLINE_STOP_WORDS = 100_000
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "support", "lift"]
 
 
-def load_stop_words(stop_terms: DataFrame, limit: int = MAX_INLINE_STOP_WORDS) -> list[str]:
-    """All words of all stop lists, after checking the list is small enough to inline."""
-    words = stop_terms.select("word").distinct().limit(limit + 1).collect()
-    if len(words) > limit:
-        raise ValueError(f"stop-word list exceeds {limit} words; pass a smaller list")
-    return [r.word for r in words]
+def load_stop_words(stop_terms: DataFrame) -> list[str]:
+    """All words of all stop lists, to be compiled into the query as a literal set."""
+    return [r.word for r in stop_terms.select("word").distinct().collect()]
 
 
 def baskets(spark: SparkSession, data_dir: str, keywords: Iterable[str] = ()) -> DataFrame:

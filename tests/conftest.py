@@ -47,7 +47,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) \
             and session.sparkContext.getCheckpointDir() is None:
         folder = tempfile.mkdtemp(prefix="feedlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -80,5 +80,10 @@ def test_hashtags_of_text(spark):
     df = spark.createDataFrame([("Hoy #BigData y #bigdata2026, #Café! #x_y ##z https://t.co/a#frag",),
                                 (None,)], "text string")
     got = [r[0] for r in df.select(feed.post_hashtags("text")).collect()]
-    assert got[0] == ["bigdata", "bigdata2026", "café", "x_y", "z", "frag"]
+    assert got[0] == ["bigdata", "bigdata2026", "café", "x_y", "z"]
     assert got[1] is None
+
+
+def test_track_filter_returns_each_delivery_once(spark, sf_mid):
+    found = feed.service_side_track_filter(spark, sf_mid)
+    assert found.count() == found.distinct().count() > 0

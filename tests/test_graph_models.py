@@ -94,3 +94,9 @@ def test_repost_labels_match_definition(spark, sf_mid):
 
     got = models.repost_examples(read_posts(spark, sf_mid)).select("post_id", "label")
     assert_same_rows(got, duck(sf_mid, REPOST_LABEL_SQL))
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst")
+    found = graph.connected_components(links)
+    assert found.count() == 3001 and [r.component for r in found.select("component").distinct().collect()] == [0]

@@ -381,6 +381,47 @@ def popular_hashtags(spark: SparkSession, data_dir: str, window: str = "60 minut
                          F.col("rank").cast("int"), "hashtag", "n_posts")
 
 
+_LINK = r"(?i)https?://[^ \u00A0\t\r\n]*"
+_TAG = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]++)"
+
+
+def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the hashtags whose share of all hashtag uses rose against the hour before.
+
+    A post counts once per hashtag. Hashtags inside links don't count, nor does one that a
+    repost cuts off. Hourly counts are small, so only they are joined and ranked.
+    """
+    text = F.regexp_replace("text", _LINK, " ")
+    whole = F.regexp_extract_all(text, F.lit(_TAG + "(?!\u2026)"), F.lit(1))
+    tags = F.when(F.col("is_repost"), whole).otherwise(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)))
+    used = _texts(spark, data_dir).where(F.col("ts").isNotNull()).select(
+        floor_ts("ts", HOUR_US).alias("hour"),
+        F.explode(F.array_distinct(F.transform(tags, lambda t: F.lower(t)))).alias("hashtag"))
+    counts = used.groupBy("hour", "hashtag").agg(F.count("*").alias("n"))
+    totals = counts.groupBy("hour").agg(F.sum("n").alias("total"))
+    later = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    before = counts.select(later.alias("hour"), "hashtag", F.col("n").alias("n_prev"))
+    total_before = totals.select(later.alias("hour"), F.col("total").alias("total_prev"))
+    rows = counts.join(totals, "hour").join(total_before, "hour", "left") \
+        .join(before, ["hour", "hashtag"], "left").fillna({"n_prev": 0, "total_prev": 1})
+    # the rise in shares, times both totals: exact, and in the same order within an hour
+    rise = F.col("n") * F.col("total_prev") - F.col("n_prev") * F.col("total")
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"), "hashtag")
+    return rows.withColumn("rise", rise).where("rise > 0").select(
+        "hour", F.row_number().over(order).cast("long").alias("rank"), "hashtag", "n", "n_prev",
+        (F.col("n") / F.col("total")).alias("share"),
+        (F.col("n_prev") / F.col("total_prev")).alias("share_prev"))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and UTC day: replies received and distinct accounts that replied."""
+    posts = unique_posts(read_posts(spark, data_dir), ts="created_at", author=AUTHOR,
+                         account="in_reply_to_screen_name")
+    replies = posts.where(F.col("ts").isNotNull() & F.col("account").isNotNull())
+    return replies.groupBy("account", utc_date("ts").alias("day")).agg(
+        F.count("*").alias("n_replies"), F.countDistinct("author").alias("n_repliers"))
+
+
 def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword tracking a post service applies before delivery, per delivery.
 
@@ -588,3 +629,28 @@ SELECT make_timestamp(e) AS window_end, CAST(rank AS INTEGER) AS rank, hashtag,
 FROM (SELECT *, row_number() OVER (PARTITION BY e ORDER BY n_posts DESC, hashtag) AS rank FROM c)
 WHERE rank <= 10
 """
+
+REPLY_THREADS_SQL = f"""
+WITH {_UNIQUE}
+SELECT in_reply_to_screen_name AS account, CAST(created_at AS DATE) AS day,
+       count(*) AS n_replies, count(DISTINCT "user".screen_name) AS n_repliers
+FROM p WHERE created_at IS NOT NULL AND in_reply_to_screen_name IS NOT NULL GROUP BY ALL
+"""
+
+HASHTAG_TRENDS_SQL = f"""
+WITH {_UNIQUE},
+x AS (SELECT post_id, date_trunc('hour', created_at) AS hour,
+        regexp_replace(text, '(?i)https?://[^ \u00A0\\t\\r\\n]*', ' ', 'g') AS t, retweeted_status IS NOT NULL AS r
+      FROM p WHERE created_at IS NOT NULL AND text IS NOT NULL),
+h AS (SELECT post_id, hour, r, unnest(regexp_extract_all(t, '(?:^|[^\\p{{L}}\\p{{Nd}}_])(#[\\p{{L}}\\p{{Nd}}_]+\u2026?)', 1)) AS tag FROM x),
+c AS (SELECT hour, lower(rtrim(substr(tag, 2), '\u2026')) AS hashtag, count(DISTINCT post_id) AS n
+      FROM h WHERE NOT (r AND ends_with(tag, '\u2026')) GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY hour) AS total FROM c),
+b AS (SELECT DISTINCT hour + INTERVAL 1 HOUR AS hour, total AS total_prev FROM s),
+j AS (SELECT s.*, coalesce(c.n, 0) AS n_prev, coalesce(total_prev, 1) AS total_prev
+      FROM s LEFT JOIN b USING (hour) LEFT JOIN c ON c.hour + INTERVAL 1 HOUR = s.hour AND c.hashtag = s.hashtag)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY n * total_prev - n_prev * total DESC, hashtag) AS rank,
+       hashtag, n, n_prev, CAST(n AS DOUBLE) / CAST(total AS DOUBLE) AS share,
+       CAST(n_prev AS DOUBLE) / CAST(total_prev AS DOUBLE) AS share_prev
+FROM j WHERE n * total_prev > n_prev * total
+"""

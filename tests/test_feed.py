@@ -87,3 +87,11 @@ def test_hashtags_of_text(spark):
 def test_track_filter_returns_each_delivery_once(spark, sf_mid):
     found = feed.service_side_track_filter(spark, sf_mid)
     assert found.count() == found.distinct().count() > 0
+
+
+def test_hashtag_trends_against_sql(spark, sf_mid):
+    assert_same_rows(feed.hashtag_trends(spark, sf_mid), duck(sf_mid, feed.HASHTAG_TRENDS_SQL))
+
+
+def test_reply_threads_against_sql(spark, sf_mid):
+    assert_same_rows(feed.reply_threads(spark, sf_mid), duck(sf_mid, feed.REPLY_THREADS_SQL))

@@ -164,15 +164,16 @@ def first_reposts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("retweeted", "retweeter").agg(F.min("ts").alias("first_ts"))
 
 
-def _running_values(pairs: DataFrame, slide_us: int, hi: int) -> DataFrame:
+def _running_values(pairs: DataFrame, slide_us: int, lo: int, hi: int) -> DataFrame:
     """Each author's distinct-reposter count as a step function of the window end.
 
     Rows (retweeted, first_end, v, next_end): from end ``first_end`` (inclusive) to
     ``next_end`` (exclusive) the author has had ``v`` distinct reposters. Pairs are first
     reduced to their first repost, then counted per (author, end), so an author has at
-    most one row per window end however many reposters it has.
+    most one row per window end however many reposters it has. Reposters from before ``lo``
+    all count from ``lo`` on.
     """
-    pairs = pairs.withColumn("first_end", slot_end_us("first_ts", slide_us))
+    pairs = pairs.withColumn("first_end", F.greatest(slot_end_us("first_ts", slide_us), F.lit(lo)))
     inc = pairs.groupBy("retweeted", "first_end").agg(F.count("*").alias("c"))
     w = Window.partitionBy("retweeted").orderBy("first_end")
     return inc.select(
@@ -193,7 +194,7 @@ def all_time_leaders(pairs: DataFrame, lo: int, hi: int, slide_us: int, k: int =
     with one row per value below the highest level, bounded by the k-th best final count)
     and only the remaining ends are materialised and ranked.
     """
-    steps = _running_values(pairs, slide_us, hi).checkpoint(eager=True)
+    steps = _running_values(pairs, slide_us, lo, hi).checkpoint(eager=True)
     finals = steps.groupBy("retweeted").agg(F.max("v").alias("vmax"))
     probes = finals.orderBy(F.desc("vmax"), F.asc("retweeted")).limit(probe).select("retweeted")
     probe_grid = steps.join(F.broadcast(probes), "retweeted").select(
@@ -292,7 +293,7 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
             "array<struct<_r:int,retweeter:string,n:bigint>>")))
     need = board.where(F.size("_live") < F.lit(top_n)).select("e", "retweeted")
     lb_pairs = pairs.join(lb_authors, "retweeted", "left_semi") \
-        .withColumn("first_end", slot_end_us("first_ts", s))
+        .withColumn("first_end", F.greatest(slot_end_us("first_ts", s), F.lit(lo)))
     changes = _smallest_names_running(lb_pairs, 2 * top_n)
     wc = Window.partitionBy("retweeted").orderBy("from_end")
     spans = changes.withColumn("to_end", F.coalesce(F.lead("from_end").over(wc),

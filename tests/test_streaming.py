@@ -8,8 +8,9 @@ import time
 
 from pyspark.sql import functions as F
 
-from feedlens.plans import words
+from feedlens.plans import retweets, rules, words
 from feedlens.sources.tables import LINE_FEED_SCHEMA, POSTS_SCHEMA
+from feedlens.sources.streams import line_stream, post_stream
 from feedlens.streaming import jobs
 
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -20,6 +21,10 @@ def _write(spark, rows, schema, folder):
     time.sleep(0.05)  # distinct file times keep the arrival order
 
 
+def _assert_same(got, want):
+    assert sorted(got.collect()) == sorted(want.select(got.columns).collect())
+
+
 def _lines(start, n, replay_of=None):
     # made-up feed lines
     rows = []
@@ -50,7 +55,7 @@ def test_word_count_stream_survives_restart_and_replays(spark, workdir):
 def _post(pid, sec, lag, text, author="ana", repost_of=None):
     # made-up posts
     created = BASE + dt.timedelta(seconds=sec)
-    rs = None if repost_of is None else (repost_of, created, (1, repost_of))
+    rs = None if repost_of is None else (50, created, (1, str(repost_of)))
     return (pid, created, created + dt.timedelta(seconds=lag), text, "es",
             (7, author, "Ana", 10, False), rs, None)
 
@@ -94,7 +99,6 @@ def test_upsert_stream_counts_deliveries_and_keeps_earliest(spark, workdir):
 
 
 def test_raw_text_line_stream_is_stamped(spark, workdir):
-    from feedlens.sources.streams import line_stream
     from feedlens.streaming.runner import run_until_drained
 
     src = os.path.join(workdir, "lines")
@@ -125,3 +129,89 @@ def test_stream_with_only_empty_batches(spark, workdir):
     _write(spark, [_post(2, 5, 1, "tampoco")], POSTS_SCHEMA, src)
     assert jobs.keyword_alert_stream(spark, src, root, terms).count() == 0
     assert jobs.post_rate_stream(spark, src, os.path.join(workdir, "rate")).count() == 1
+
+
+def test_late_line_reaches_closed_windows(spark, workdir):
+    src, root = os.path.join(workdir, "line_feed.parquet"), os.path.join(workdir, "job")
+    lines = _lines(0, 40)
+    late = lines.pop(5)
+    _write(spark, lines, LINE_FEED_SCHEMA, src)
+    jobs.sliding_word_counts_stream(spark, src, root)
+    _write(spark, [late[:3] + ("Spark unseen",)], LINE_FEED_SCHEMA, src)
+    _assert_same(jobs.sliding_word_counts_stream(spark, src, root),
+                     words.sliding_word_counts(spark, workdir))
+
+
+def test_rules_after_resume_replace_open_windows(spark, workdir):
+    src, root = os.path.join(workdir, "posts.parquet"), os.path.join(workdir, "job")
+    stop = spark.createDataFrame([("es", "una")], "list string, word string")
+    stop.write.parquet(os.path.join(workdir, "stop_terms.parquet"))
+    _write(spark, [_post(1, 0, 1, "lluvia fuerte")], POSTS_SCHEMA, src)
+    assert jobs.windowed_association_rules_stream(spark, src, root, stop).count() > 0
+    # fifty different posts in the same minute leave no frequent pair
+    _write(spark, [_post(i, 1 + i % 50, 1, "", author=f"user{i}") for i in range(2, 52)], POSTS_SCHEMA, src)
+    got = jobs.windowed_association_rules_stream(spark, src, root, stop)
+    want = rules.windowed_association_rules(spark, workdir)
+    assert want.count() == 0
+    _assert_same(got, want)
+    # much later posts close those windows
+    _write(spark, [_post(60, 1500, 1, "sol y calor"), _post(61, 1510, 1, "sol y viento")], POSTS_SCHEMA, src)
+    got = jobs.windowed_association_rules_stream(spark, src, root, stop)
+    assert got.count() > 0
+    _assert_same(got, rules.windowed_association_rules(spark, workdir))
+
+
+def test_leaderboard_ends_with_the_last_repost(spark, workdir):
+    src, root = os.path.join(workdir, "posts.parquet"), os.path.join(workdir, "job")
+    _write(spark, [_post(1, 0, 1, "a", repost_of="eva")], POSTS_SCHEMA, src)
+    jobs.retweet_leaderboard_stream(spark, src, root)
+    _write(spark, [_post(2, 7200, 1, "an original")], POSTS_SCHEMA, src)
+    got = jobs.retweet_leaderboard_stream(spark, src, root)
+    assert got.count() == 1
+    _assert_same(got, retweets.retweet_leaderboard(spark, workdir))
+    # reposts go on: the windows in between follow, the stored one stays as it is
+    _write(spark, [_post(3, 7300, 1, "b", author="leo", repost_of="eva"),
+                   _post(4, 7310, 1, "c", author="ana", repost_of="mar")], POSTS_SCHEMA, src)
+    got = jobs.retweet_leaderboard_stream(spark, src, root)
+    _assert_same(got, retweets.retweet_leaderboard(spark, workdir))
+
+
+def test_post_rate_writes_a_minute_once(spark, workdir):
+    src, root = os.path.join(workdir, "posts"), os.path.join(workdir, "rate")
+    stored = os.path.join(root, "windows")
+    _write(spark, [_post(1, 0, 1, "a"), _post(2, 900, 1, "b")], POSTS_SCHEMA, src)
+    jobs.post_rate_stream(spark, src, root)
+    assert [r.n_posts for r in spark.read.parquet(stored).collect()] == [1]
+    _write(spark, [_post(3, 910, 1, "c"), _post(4, 1800, 1, "d", repost_of="ana")], POSTS_SCHEMA, src)
+    got = jobs.post_rate_stream(spark, src, root).orderBy("minute").collect()
+    assert [(r.n_posts, r.n_reposts) for r in got] == [(1, 0), (2, 0), (1, 1)]
+    rows = spark.read.parquet(stored).orderBy("minute").collect()
+    assert [(r.n_posts, r.batch) for r in rows] == [(1, 0), (2, 1)]
+
+
+def test_text_folder_gives_word_counts(spark, workdir):
+    src = os.path.join(workdir, "text")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("dos palabras\ndos veces\n")
+    got = jobs.sliding_word_counts_stream(spark, line_stream(spark, src), os.path.join(workdir, "job"))
+    assert {(r.word, r.n) for r in got.collect()} == {("dos", 2), ("palabras", 1), ("veces", 1)}
+
+
+def test_json_folder_gives_leaderboard_of_tracked_reposts(spark, workdir):
+    src = os.path.join(workdir, "json")
+    posts = [_post(1, 0, 1, "about #Spark", repost_of="eva"), _post(2, 5, 1, "other", repost_of="mar")]
+    spark.createDataFrame(posts, POSTS_SCHEMA).write.json(src)
+    got = jobs.retweet_leaderboard_stream(spark, post_stream(spark, src), os.path.join(workdir, "job"),
+                                          keywords=["spark"]).collect()
+    assert [(r.retweeted, r.n_retweeters, [tuple(t) for t in r.top]) for r in got] == \
+        [("eva", 1, [("ana", 1)])]
+
+
+def test_accounts_merge_in_any_order_and_on_replay(spark, workdir):
+    early = spark.createDataFrame([_post(1, 0, 1, "a"), _post(2, 5, 1, "b")], POSTS_SCHEMA)
+    late = spark.createDataFrame([_post(2, 5, 9, "b"), _post(3, 9, 1, "c", author="ana2")], POSTS_SCHEMA)
+    for batch_id, batch in enumerate([late, early, early]):
+        jobs.merge_accounts(spark, workdir, batch, min(batch_id, 1))
+    row = jobs.read_accounts(spark, workdir).collect()
+    assert [(r.user_id, r.screen_name, r.n_posts) for r in row] == [(7, "ana2", 3)]

@@ -4,9 +4,10 @@ The post collector may deliver a post several times; the earliest delivery (smal
 ``received_at``) is the one that counts. Deliveries of one post with the same
 ``received_at`` are exact copies, so the pick is deterministic.
 
-Implemented as ``min(struct(received_at, ...))`` per ``post_id``: a hash aggregate with a
-map-side partial step, so each post's deliveries meet in one shuffle of just the columns
-the caller needs. Post ids are close to unique, so the key is never skewed.
+Implemented as ``min(struct(received_at, ...))`` per ``post_id``. Rows are shuffled by post
+before they are grouped: nearly every post is delivered once, so combining deliveries before the
+shuffle would sort everything twice to save almost nothing. Only the values the caller needs are
+shuffled. Post ids are close to unique, so the key is never skewed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def earliest_delivery(posts: DataFrame, columns: dict[str, Column | str]) -> Dat
         if name == "received_at":
             continue
         exprs.append((F.col(expr) if isinstance(expr, str) else expr).alias(name))
-    picked = posts.groupBy("post_id").agg(F.min(F.struct(*exprs)).alias("_d"))
+    picked = posts.select("post_id", F.struct(*exprs).alias("_d")).repartition("post_id") \
+        .groupBy("post_id").agg(F.min("_d").alias("_d"))
     return picked.select("post_id", "_d.*")
 
 

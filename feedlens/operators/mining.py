@@ -8,7 +8,7 @@ itemset size:
 
 1. B and the threshold ``ceil(min_support * B)`` per group (double arithmetic).
 2. Frequent single items per group.
-3. Each basket is cut to its group's frequent items (a semi-join on group and item), sorted.
+3. Each basket is cut to its group's frequent items, sorted.
 4. Level k+1 extends every frequent k-itemset row of a basket by each of the basket's
    later items; candidates are counted per (group, itemset) with a partial aggregate and
    only frequent ones survive into the next level (anti-monotonicity).
@@ -27,20 +27,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.broadcasts import broadcast_if_small
 from feedlens.session import checkpoint_root
 
-# A group list of up to this many rows is broadcast to the baskets; beyond it, shuffled.
-BROADCAST_GROUP_ROWS = 200_000
+# Baskets are cut to a group's frequent items by looking them up in one array per group, up to
+# this many items. A relative threshold stays far below it; an absolute one may not.
+LISTED_ITEMS = 2_000
 
 
-def _sized(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast when its row count is proven under the limit."""
-    n = small.limit(BROADCAST_GROUP_ROWS + 1).count()
-    return F.broadcast(small) if n <= BROADCAST_GROUP_ROWS else small
-
-
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    return big.join(_sized(small), on, how)
+def _frequent_part(baskets: DataFrame, frequent: DataFrame, keys: list[str], basket_id: str,
+                   items: str) -> DataFrame:
+    """(keys..., basket_id, fitems): each basket's items that are frequent in its group, sorted,
+    for baskets with two or more. ``frequent`` has one row per group and item."""
+    lists = frequent.groupBy(*keys).agg(F.collect_set("item").alias("listed"))
+    longest = frequent.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if longest <= LISTED_ITEMS:
+        cut = baskets.join(broadcast_if_small(lists), keys) \
+            .select(*keys, basket_id, F.array_sort(F.array_intersect(items, "listed")).alias("fitems"))
+    else:
+        cut = baskets.select(*keys, basket_id, F.explode(items).alias("item")) \
+            .join(broadcast_if_small(frequent), [*keys, "item"], "left_semi") \
+            .groupBy(*keys, basket_id).agg(F.array_sort(F.collect_list("item")).alias("fitems"))
+    return cut.where(F.size("fitems") >= 2)
 
 
 def basket_thresholds(baskets: DataFrame, groups: list[str], min_support: float | None = None,
@@ -62,14 +70,13 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
     ``baskets`` has the ``groups`` columns, a ``basket_id`` unique within a group and an
     ``items`` array without repeats. Returns (groups..., items sorted ascending, freq).
     ``max_size`` stops at a given itemset size (e.g. 2 for pairs); None mines all sizes.
+    The baskets are read several times, so they should be stored.
     """
     checkpoint_root(baskets.sparkSession)
     g = list(groups)
-    # baskets are read by several actions below; materialise them once
-    baskets = baskets.select(*g, basket_id, items).checkpoint(eager=True)
     thr = thresholds if thresholds is not None else \
         basket_thresholds(baskets, g, min_support, min_count)
-    thr = _sized(thr.select(*g, "min_count").checkpoint(eager=True))
+    thr = broadcast_if_small(thr.select(*g, "min_count").checkpoint(eager=True))
 
     exploded = baskets.select(*g, basket_id, F.explode(items).alias("item"))
     singles = exploded.groupBy(*g, "item").agg(F.count("*").alias("freq"))
@@ -79,11 +86,7 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
     if max_size == 1:
         return results[0]
 
-    # cut each basket to its group's frequent items with a semi-join, which holds for any
-    # number of frequent items (an absolute threshold can make that number large)
-    cut = exploded.join(level1.select(*g, "item"), [*g, "item"], "left_semi") \
-        .groupBy(*g, basket_id).agg(F.array_sort(F.collect_list("item")).alias("fitems")) \
-        .where(F.size("fitems") >= 2)
+    cut = _frequent_part(baskets, level1.select(*g, "item"), g, basket_id, items)
     # level-1 rows: each frequent item of a basket with the items after it
     cur = cut.select(*g, basket_id, F.posexplode("fitems").alias("pos", "item"), "fitems") \
         .select(*g, basket_id, F.array("item").alias("itemset"),
@@ -131,7 +134,7 @@ def association_rules(itemsets: DataFrame, thresholds: DataFrame, groups: list[s
     ys = itemsets.where(F.size("items") == 1).select(
         *g, F.col("items")[0].alias("y"), F.col("freq").alias("fy"))
     rules = z.join(xs, [*g, "antecedent"]).join(ys, [*g, "y"])
-    rules = _join_small(rules, thresholds.select(*g, "n_baskets"), g)
+    rules = rules.join(broadcast_if_small(thresholds.select(*g, "n_baskets")), g)
     conf = F.col("fz") / F.col("fx")
     return rules.where(conf >= F.lit(min_confidence)).select(
         *g, "antecedent", F.col("y").alias("consequent"), conf.alias("confidence"),
@@ -153,7 +156,7 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
     """Itemsets frequent in every sliding window ``[e - W, e)`` with ends e in
     [lo_us, hi_us], without copying baskets into the W/S windows that hold them.
 
-    ``baskets`` has ``basket_id``, ``ts`` and ``items``. Counting happens once per
+    ``baskets`` has ``basket_id``, ``ts`` and ``items``, and is read several times. Counting happens once per
     (pane, itemset), and pane counts are summed into windows. A basket extends an itemset
     only while that itemset is frequent in some window covering the basket's pane. If an
     itemset is frequent in window e, all its items and prefixes are frequent in e, so
@@ -167,7 +170,7 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
 
     checkpoint_root(baskets.sparkSession)
     g = pane_length(window_us, slide_us)
-    b = baskets.select(basket_id, "items", slot_end_us("ts", g).alias("p")).checkpoint(eager=True)
+    b = baskets.select(basket_id, "items", slot_end_us("ts", g).alias("p"))
 
     def to_windows(df: DataFrame, cols: list[str]) -> DataFrame:
         ex = df.select(*cols, "freq", F.explode(window_ends_of_pane(F.col("p"), window_us,
@@ -185,7 +188,7 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
         F.ceil(F.lit(float(min_support)) * F.col("freq")).cast("long").alias("min_count")) \
         .checkpoint(eager=True)
 
-    limits = _sized(thr.select("e", "min_count"))
+    limits = broadcast_if_small(thr.select("e", "min_count"))
 
     def frequent(counts: DataFrame, col: str) -> DataFrame:
         return to_windows(counts, [col]).join(limits, ["e"]) \
@@ -196,9 +199,7 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
     f1 = frequent(single.groupBy("p", "item").agg(F.count("*").alias("freq")), "item")
     results = [f1.select("e", F.array("item").alias("items"), "freq")]
 
-    kept = single.join(to_panes(f1, ["item"]), ["p", "item"], "left_semi") \
-        .groupBy(basket_id, "p").agg(F.array_sort(F.collect_list("item")).alias("fitems")) \
-        .where(F.size("fitems") >= 2)
+    kept = _frequent_part(b, to_panes(f1, ["item"]).checkpoint(eager=True), ["p"], basket_id, "items")
     cur = kept.select(basket_id, "p", F.posexplode("fitems").alias("pos", "item"), "fitems") \
         .select(basket_id, "p", F.array("item").alias("itemset"),
                 F.slice("fitems", F.col("pos") + 2, F.size("fitems")).alias("rest")) \

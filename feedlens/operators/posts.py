@@ -41,13 +41,15 @@ def repost_edges(posts: DataFrame, keywords: Iterable[str] = (), with_text: bool
                 original_post_id="retweeted_status.id",
                 is_repost=F.col("retweeted_status").isNotNull())
     keywords = list(keywords)
-    if keywords or with_text:
+    if with_text:
         cols["text"] = "text"
+    if keywords:
+        cols["tracked"] = keyword_match("text", keywords)
     d = unique_posts(posts, **cols)
     d = d.where(F.col("is_repost") & F.col("ts").isNotNull() & F.col("retweeter").isNotNull()
                 & F.col("retweeted").isNotNull())
     if keywords:
-        d = d.where(keyword_match("text", keywords))
+        d = d.where("tracked")
     out = ["post_id", "ts", "retweeter", "retweeted", "original_post_id"]
     return d.select(*out, *(["text"] if with_text else []))
 

@@ -235,9 +235,9 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Per UTC day: posts and approximate 50th, 90th and 99th percentile of text length
     in code points (rank error at most n / accuracy)."""
-    posts = unique_posts(read_posts(spark, data_dir), ts="created_at", text="text")
-    posts = posts.where(F.col("ts").isNotNull() & F.col("text").isNotNull()) \
-        .select(utc_date("ts").alias("day"), F.length("text").alias("len"))
+    posts = unique_posts(read_posts(spark, data_dir), ts="created_at", len=F.length("text"))
+    posts = posts.where(F.col("ts").isNotNull() & F.col("len").isNotNull()) \
+        .select(utc_date("ts").alias("day"), "len")
     agg = posts.groupBy("day").agg(
         F.count("*").alias("n_posts"),
         F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy).alias("q"))

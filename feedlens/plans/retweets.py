@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.time import duration_us, slot_end_us, to_ts, utc_date
+from feedlens.operators.broadcasts import broadcast_if_small
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, repost_edges, unique_posts
 from feedlens.operators.topk import global_rank, top_k
@@ -30,13 +31,6 @@ HOUR, MINUTE = "60 minutes", "1 minute"
 EDGE = ["retweeter", "retweeted"]
 LEADERBOARD_SCHEMA = ("window_end timestamp, rank int, retweeted string, n_retweeters bigint, "
                       "top array<struct<retweeter:string,n:bigint>>")
-# Above this many rows a "small" side is joined with a shuffle instead of a broadcast.
-BROADCAST_ROWS = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven below ``limit``."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
 def edge_panes(edges: DataFrame, window_us: int, slide_us: int,
@@ -142,7 +136,7 @@ def live_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
                                   end_col="e", out_col="n_retweeters")
     leaders = top_k(authors, ["e"], [F.desc("n_retweeters"), F.asc("retweeted")], k) \
         .checkpoint(eager=True)
-    lb_panes = panes.join(_maybe_broadcast(leaders.select("retweeted").distinct()), "retweeted",
+    lb_panes = panes.join(broadcast_if_small(leaders.select("retweeted").distinct()), "retweeted",
                           "left_semi")
     live = sliding_sums(lb_panes, EDGE, ["n"], w, s, lo_us=lo, hi_us=hi) \
         .withColumnRenamed("window_end_us", "e") \
@@ -212,9 +206,7 @@ def all_time_leaders(pairs: DataFrame, lo: int, hi: int, slide_us: int, k: int =
     # cut(v): the first end where L exceeds v, for every v under the highest level
     cuts = rises.select(F.explode(F.sequence("below", F.col("level") - F.lit(1))).alias("v"),
                         F.col("e").alias("cut")).where(F.col("v") >= F.lit(0))
-    n_cuts = cuts.count()
-    cuts = F.broadcast(cuts) if n_cuts <= BROADCAST_ROWS else cuts
-    kept = steps.join(cuts, "v", "left") \
+    kept = steps.join(broadcast_if_small(cuts), "v", "left") \
         .withColumn("stop", F.least("next_end", F.coalesce("cut", F.lit(hi + slide_us))))
     kept = kept.withColumn("start", F.greatest("first_end", F.lit(lo))) \
         .withColumn("stop", F.least("stop", F.lit(hi + slide_us))) \
@@ -276,7 +268,7 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
     lo, hi = bounds
     pairs = first_reposts(edges) if pairs is None else pairs
     leaders = all_time_leaders(pairs, lo, hi, s, k).checkpoint(eager=True)
-    lb_authors = _maybe_broadcast(leaders.select("retweeted").distinct())
+    lb_authors = broadcast_if_small(leaders.select("retweeted").distinct())
     lb_edges = edges.join(lb_authors, "retweeted", "left_semi")
 
     # reposts inside each window, for leader rows only
@@ -367,7 +359,7 @@ def tracked_retweet_leaderboard(spark: SparkSession, data_dir: str, window: str
     panes = add_pane(tagged, "ts", w, s).select("term_set", "retweeted", "retweeter", "pane_end")
     counts = distinct_in_windows(panes, ["term_set", "retweeted"], "retweeter", w, s,
                                  end_col="e", out_col="n_retweeters") \
-        .join(_maybe_broadcast(bounds), "term_set") \
+        .join(broadcast_if_small(bounds), "term_set") \
         .where((F.col("e") >= F.col("lo")) & (F.col("e") <= F.col("hi")))
     ranked = top_k(counts, ["term_set", "e"], [F.desc("n_retweeters"), F.asc("retweeted")], k)
     return ranked.select("term_set", to_ts(F.col("e")).alias("window_end"),

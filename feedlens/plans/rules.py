@@ -95,7 +95,8 @@ def window_mining_load(spark: SparkSession, data_dir: str, window: str = WINDOW,
 
 
 def _global_group(b: DataFrame) -> DataFrame:
-    return b.select(F.lit(0).alias("g"), F.col("post_id").alias("basket_id"), "items")
+    """All baskets as one group, stored because mining reads them several times."""
+    return b.select(F.lit(0).alias("g"), F.col("post_id").alias("basket_id"), "items").checkpoint()
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = SUPPORT) -> DataFrame:
@@ -117,9 +118,9 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = S
 def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
                  min_support: float = SUPPORT, bounds: tuple[int, int] | None = None):
     """(itemsets, thresholds) of every sliding window of baskets ``b`` (post_id, ts,
-    items), keyed by window end ``e`` in micros; None when there is no window."""
+    items), keyed by window end ``e`` in micros; None when there is no window. The baskets are
+    read several times, so they should be stored."""
     w, s = duration_us(window), duration_us(slide)
-    b = b.select("post_id", "ts", "items").checkpoint(eager=True)
     bounds = bounds or time_bounds(b, "ts", s)
     if bounds is None or bounds[0] > bounds[1]:
         return None
@@ -140,7 +141,7 @@ def ranked_window_rules(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
 
 def _windowed_itemsets(spark: SparkSession, data_dir: str, window: str, slide: str,
                        min_support: float, keywords: Iterable[str] = ()):
-    return mine_windows(baskets(spark, data_dir, keywords), window, slide, min_support)
+    return mine_windows(baskets(spark, data_dir, keywords).checkpoint(), window, slide, min_support)
 
 
 def windowed_frequent_itemsets(spark: SparkSession, data_dir: str, window: str = WINDOW,
@@ -182,11 +183,12 @@ def rule_churn(spark: SparkSession, data_dir: str, window: str = WINDOW,
     """Rules that appeared ('new') or disappeared ('gone') since the window one slide
     earlier, for every window end after the first."""
     s = duration_us(slide)
-    b = baskets(spark, data_dir)
-    rules = window_rules(spark, data_dir, window, slide)
-    if rules is None:
+    b = baskets(spark, data_dir).checkpoint()
+    mined = mine_windows(b, window, slide)
+    if mined is None:
         return spark.createDataFrame([], "window_end timestamp, antecedent array<string>, "
                                          "consequent string, status string")
+    rules = derive_rules(*mined, ["e"], CONFIDENCE).checkpoint()
     lo, hi = time_bounds(b, "ts", s)
     keys = ["e", "antecedent", "consequent"]
     now = rules.select(*keys, F.lit(True).alias("now"))
@@ -207,7 +209,7 @@ def tracked_association_rules(spark: SparkSession, data_dir: str, min_support: f
     orig = original_posts(read_posts(spark, data_dir))
     tagged = tag_term_sets(orig, "text", read_track_terms(spark, data_dir))
     b = tagged.select("term_set", F.col("post_id").alias("basket_id"),
-                      basket_items("author", "text", stop).alias("items"))
+                      basket_items("author", "text", stop).alias("items")).checkpoint()
     thr = basket_thresholds(b, ["term_set"], min_support).checkpoint(eager=True)
     items = mine_itemsets(b, ["term_set"], thresholds=thr)
     return derive_rules(items, thr, ["term_set"], min_confidence).select(*RULE_COLUMNS, "term_set")

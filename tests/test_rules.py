@@ -9,6 +9,7 @@ import random
 import pytest
 
 from feedlens.functions.text import basket_items
+from feedlens.operators import mining
 from feedlens.operators.mining import association_rules, basket_thresholds, mine_itemsets
 from feedlens.plans import rules
 from tests.util import assert_same_rows, duck
@@ -61,7 +62,9 @@ def _brute(baskets, support):
     return out
 
 
-def test_miner_matches_brute_force_per_group(spark):
+@pytest.mark.parametrize("listed", [mining.LISTED_ITEMS, 0])
+def test_miner_matches_brute_force_per_group(spark, monkeypatch, listed):
+    monkeypatch.setattr(mining, "LISTED_ITEMS", listed)
     rnd = random.Random(7)
     rows, expect = [], {}
     for g, (n, support) in enumerate([(4, 0.5), (12, 0.2), (30, 0.1), (1, 0.05)]):

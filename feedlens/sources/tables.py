@@ -101,8 +101,9 @@ def read_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_terms")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files line by line into the ``doc_lines`` shape (path, line_no, line).
+def read_text_files(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read plain text files line by line into the ``doc_lines`` shape (path, line_no, line),
+    or, if not ``numbered``, into (path, line) in a plain scan.
 
     Lines split at ``\n`` only, so a Windows line end leaves its ``\r`` in the line.
     Large files are split across tasks; a line's number is the count of lines in the
@@ -117,6 +118,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("mono"),
                    F.col("value").alias("line")))
+    if not numbered:
+        return raw.select("path", "line")
     blocks = raw.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("mono").alias("m0"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))

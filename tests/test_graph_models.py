@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import numpy as np
 
 from feedlens.plans import graph, models
+from feedlens.sources.tables import POSTS_SCHEMA
 from tests.util import assert_same_rows, duck
 
 LINKS_SQL = """
@@ -75,6 +79,23 @@ def test_repost_prediction_scores_every_held_out_original(spark, sf_small):
     assert all(0.0 <= r.p_repost <= 1.0 and (r.p_repost >= 0.5) == r.predicted for r in rows)
 
 
+def test_repost_prediction_learns_from_the_text(spark, workdir):
+    # made-up posts: those that mention a prize are reposted a minute later, the others never
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    posts = []
+    for i in range(1, 281):
+        prize = i % 3 == 0
+        user = (i % 5, f"user{i % 5}", "User", 10, False)
+        posts.append((i, at, at, "win a prize today" if prize else "rain again today", "en", user, None, None))
+        if prize:
+            later = at + dt.timedelta(minutes=1)
+            posts.append((1000 + i, later, later, "repost", "en", user, (i, at, user[:2]), None))
+    spark.createDataFrame(posts, POSTS_SCHEMA).write.parquet(os.path.join(workdir, "posts.parquet"))
+    rows = models.repost_prediction(spark, workdir).collect()
+    assert {r.post_id for r in rows} == set(range(7, 281, 7))
+    assert all(r.reposted == (r.post_id % 3 == 0) == r.predicted for r in rows)
+
+
 REPOST_LABEL_SQL = """
 WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) rn
                           FROM posts) WHERE rn = 1),

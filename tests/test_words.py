@@ -42,16 +42,16 @@ def _ts(sec: float) -> dt.datetime:
 def test_sliding_counts_keep_expired_words_at_zero(spark):
     # three one-line batches, 2 s window sliding by 1 s
     lines = spark.createDataFrame(
-        [(_ts(0.1), "es una prueba"), (_ts(1.1), "otra prueba"), (_ts(2.1), "otra más")],
+        [(_ts(0.1), "red green blue"), (_ts(1.1), "blue gold"), (_ts(2.1), "gold grey")],
         "received_at timestamp, line string")
     got = words.count_words_sliding(lines, "2 seconds", "1 second", keep_expired=True)
     res = {(r.window_end, r.word): r.n for r in got.collect()}
     base = dt.datetime(2026, 1, 1)
-    e = [base + dt.timedelta(seconds=s) for s in (1, 2, 3)]
-    want = {(e[0], "es"): 1, (e[0], "una"): 1, (e[0], "prueba"): 1,
-            (e[1], "es"): 1, (e[1], "una"): 1, (e[1], "prueba"): 2, (e[1], "otra"): 1,
-            (e[2], "más"): 1, (e[2], "prueba"): 1, (e[2], "otra"): 2, (e[2], "es"): 0,
-            (e[2], "una"): 0}
+    counts = {1: {"red": 1, "green": 1, "blue": 1},
+              2: {"red": 1, "green": 1, "blue": 2, "gold": 1},
+              3: {"red": 0, "green": 0, "blue": 1, "gold": 2, "grey": 1}}
+    want = {(base + dt.timedelta(seconds=end), word): n
+            for end, found in counts.items() for word, n in found.items()}
     assert res == want
     live = words.count_words_sliding(lines, "2 seconds", "1 second", keep_expired=False)
     assert {(r.window_end, r.word): r.n for r in live.collect()} == \

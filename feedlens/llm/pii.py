@@ -4,7 +4,8 @@ E-mail and IP addresses, payment cards and phone numbers are found by form. A ma
 still be revealed by the words around it, so the corpus tells how strongly: over all documents,
 the pointwise mutual information of a word and a protected value, as a share of what there is
 to know about the value, is 1 if the word only ever occurs with it. Words at or above the lower
-threshold are generalised to ``[TERM]``, those at or above the upper one are removed.
+threshold are generalised to ``[TERM]``, those at or above the upper one are removed, wherever
+they stand in a text that holds the value. Words are judged by where they stand near a value.
 
 Null and empty texts hold nothing and stay as they are. Spans may overlap across kinds; the
 text is masked from the first start to the last end. Copies of a passage count as one piece of
@@ -33,9 +34,10 @@ REACH = 60
 _TERM = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]{3,}+"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Leftmost matches of a Java pattern without groups, as (start, end, value) in code points."""
-    search = F.lit(rf"\G((?s:.*?))({pattern})")
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    search = F.concat(F.lit(r"\G((?s:.*?))("), pattern, F.lit(")"))
     found = F.arrays_zip(
         F.regexp_extract_all(text, search, F.lit(1)).alias("gap"), F.regexp_extract_all(text, search, F.lit(2)).alias("value")
     )
@@ -48,7 +50,7 @@ def located(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(found, none, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none["spans"])
+    return F.when(F.rlike(text, pattern), spans).otherwise(none["spans"])
 
 
 def _digits(value: Column) -> Column:
@@ -103,7 +105,7 @@ def _around(text: Column, span: Column) -> Column:
 def revealing_terms(
     holders: DataFrame, documents: DataFrame, least_contexts: int, generalise_from: float, remove_from: float
 ) -> DataFrame:
-    """(row, terms): spans of the words that give a protected value of the same text away.
+    """(row, generalised, removed): the words that give a protected value of the same text away.
 
     ``holders`` are the rows (row, text, spans) with protected values, ``documents`` all texts.
     A word needs ``least_contexts`` different surroundings shared with the value to be judged.
@@ -129,9 +131,18 @@ def revealing_terms(
         together.join(with_entity, "entity").join(with_word, "word").withColumn("share", share)
         .where(F.col("share") >= generalise_from).select("entity", "word", "share")
     )
-    kind = F.when(F.col("share") >= remove_from, 5).otherwise(4)
-    found = F.struct("term.start", "term.end", "term.value", kind.alias("kind"))
-    return near.join(revealing, ["entity", "word"]).groupBy("row").agg(F.array_sort(F.collect_set(found)).alias("terms"))
+    names = near.join(revealing, ["entity", "word"]).select("entity", "term.value", (F.col("share") >= remove_from).alias("gone")).distinct()
+    holding = holders.select("row", F.explode("spans").alias("span")).select("row", F.lower(span["value"]).alias("entity")).distinct()
+    return holding.join(names, "entity").groupBy("row").agg(
+        F.collect_set(F.when(~F.col("gone"), F.col("value"))).alias("generalised"), F.collect_set(F.when(F.col("gone"), F.col("value"))).alias("removed")
+    )
+
+
+def _occurrences(text: Column, spans: Column, words: Column, kind: int) -> Column:
+    """Spans of the given words in any case, outside of ``spans``."""
+    whole = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    found = located(text, F.when(F.size(words) > 0, whole).otherwise("(?!)"))
+    return _of_kind(F.filter(found, lambda x: ~F.exists(spans, lambda s: (x["start"] < s["end"]) & (x["end"] > s["start"]))), kind)
 
 
 def find_personal_data(
@@ -146,9 +157,14 @@ def find_personal_data(
     holders = stored(documents.withColumns({"row": row, "spans": spans}).where(F.size("spans") > 0))
     terms = revealing_terms(holders.select("row", "text", "spans"), documents, least_contexts, generalise_from, remove_from)
     none = F.expr("CAST(array() AS array<struct<start: int, end: int, value: string, kind: int>>)")
-    held = holders.join(terms, "row", "left").withColumn("found", F.concat("spans", F.coalesce("terms", none)))
+    held = holders.join(terms, "row", "left")
+    text, removed = F.col("text"), F.col("removed")
+    words = F.concat(
+        _occurrences(text, F.col("spans"), F.array_except("generalised", removed), 4), _occurrences(text, F.col("spans"), removed, 5)
+    )
+    held = held.withColumn("found", F.concat("spans", F.when(removed.isNotNull(), F.array_sort(words)).otherwise(none)))
     others = documents.where(F.size(spans) == 0).withColumn("found", none)
-    return others.unionByName(held.drop("row", "spans", "terms"))
+    return others.unionByName(held.drop("row", "spans", "generalised", "removed"))
 
 
 def masked(text: Column, found: Column) -> Column:

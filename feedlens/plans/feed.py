@@ -19,7 +19,7 @@ from feedlens.operators.windows import (
     add_pane, distinct_in_windows, sliding_sums, window_ends_of_pane,
 )
 from feedlens.session import scratch_path
-from feedlens.sources.tables import read_line_feed, read_posts, read_track_terms
+from feedlens.sources.tables import read_line_feed, read_post_entities, read_posts, read_track_terms
 
 HOUR_US, MINUTE_US = MICROS["hour"], MICROS["minute"]
 
@@ -422,30 +422,36 @@ def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_replies"), F.countDistinct("author").alias("n_repliers"))
 
 
+def service_terms(posts: DataFrame, entities: DataFrame) -> DataFrame:
+    """``posts`` with ``terms``, everything a post service looks at when it tracks keywords.
+
+    Besides the text these are the pages behind the links, the quoted post, and the names of
+    the original's and the quoted post's authors.
+    """
+    names = F.array(F.lower(F.col(RETWEETED_AUTHOR)), F.lower("quoted_status.user.screen_name"))
+    links = F.flatten(F.transform("urls", lambda u: F.array(u["expanded_url"], u["display_url"])))
+    seen = F.concat_ws(" ", "text", "quoted_status.text", links)
+    return posts.join(entities.select("post_id", "urls", "quoted_status"), "post_id", "left").withColumn(
+        "terms", F.array_distinct(F.concat(match_terms(seen), F.filter(names, lambda n: n.isNotNull()))))
+
+
 def service_side_track_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword tracking a post service applies before delivery, per delivery.
 
     A tracked phrase is one or more space-separated words; a post matches when every
-    word of the phrase appears, in any order and ignoring case, as a term of the post's
-    text, where hashtags (``#word``), mentions (``@name``) and words inside links count
-    as terms. A repost also matches on its original's author name. Returns every
+    word of the phrase is one of its ``service_terms``, in any order and ignoring case.
+    Hashtags (``#word``), mentions (``@name``) and words inside links count. Returns every
     delivery that passes, once per matching set; stored copies of a delivery count once.
     """
-    raw = read_posts(spark, data_dir).select(
-        "post_id", "received_at", "created_at", "text",
-        F.col(RETWEETED_AUTHOR).alias("original_author"))
-    terms = F.array_union(F.coalesce(match_terms("text"), F.array().cast("array<string>")),
-                          F.array(F.lower(F.coalesce("original_author", F.lit("")))))
     track = read_track_terms(spark, data_dir).select(
         "term_set", F.split(F.lower(F.trim("term")), " +").alias("words"))
-    rows = track.collect()
     sets: dict[str, list[list[str]]] = {}
-    for r in rows:
+    for r in track.collect():
         sets.setdefault(r.term_set, []).append([w for w in r.words if w])
-    with_terms = raw.withColumn("_terms", terms)
+    posts = service_terms(read_posts(spark, data_dir), read_post_entities(spark, data_dir))
     matched = F.array(*[F.when(_any_phrase(phrases), F.lit(name))
                         for name, phrases in sorted(sets.items())])
-    tagged = with_terms.withColumn("term_set", F.explode(F.filter(matched, lambda x: x.isNotNull())))
+    tagged = posts.withColumn("term_set", F.explode(F.filter(matched, lambda x: x.isNotNull())))
     return tagged.select("term_set", "post_id", "received_at", "created_at").distinct()
 
 
@@ -456,7 +462,7 @@ def _any_phrase(phrases: list[list[str]]) -> Column:
             continue
         phrase = F.lit(True)
         for word in words:
-            phrase = phrase & F.array_contains("_terms", word)
+            phrase = phrase & F.array_contains("terms", word)
         cond = cond | phrase
     return cond
 

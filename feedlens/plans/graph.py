@@ -1,6 +1,6 @@
-"""Whole-network jobs on the repost graph: PageRank and connected components.
+"""Whole-network jobs on the repost graph: PageRank, connected components and communities.
 
-Both are iterative DataFrame jobs: each round is a join of the link table with the
+All are iterative DataFrame jobs: each round is a join of the link table with the
 current per-node values and a partially aggregated group-by on the target node (so a hub
 with millions of in-links is summed map-side first). The per-node table is written
 to the shared checkpoint folder after every round, which keeps the query plan flat and
@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators.communities import BLOCK_LINKS, modularity_groups
 from feedlens.operators.components import connected_components
 from feedlens.operators.posts import network_links
 from feedlens.operators.topk import global_rank
-from feedlens.session import checkpoint_root
+from feedlens.session import checkpoint_root, written
 from feedlens.sources.tables import read_posts
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -91,6 +92,15 @@ def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("account"), "component", "size")
 
 
+def repost_communities(spark: SparkSession, data_dir: str, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """Groups of accounts that repost each other far more than they repost outsiders."""
+    links = network_links(read_posts(spark, data_dir)).groupBy(
+        F.col("retweeter").alias("src"), F.col("retweeted").alias("dst")).agg(F.count("*").alias("weight"))
+    groups = written(modularity_groups(written(links), block_links))
+    sizes = groups.groupBy("community").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "community").select(F.col("node").alias("account"), "community", "size")
+
+
 # Reference SQL (DuckDB dialect): connected components by iterating minimum labels to a
 # fixed point with a recursive CTE. Used by the test suite.
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import basket_items, letter_tokens, long_tokens
-from feedlens.functions.time import duration_us, to_ts
+from feedlens.functions.time import duration_us, slot_start_us, to_ts
+from feedlens.operators.broadcasts import broadcast_if_small
 from feedlens.operators.keywords import tag_term_sets
 from feedlens.operators.mining import (
     association_rules as derive_rules, basket_thresholds, mine_itemsets,
@@ -23,6 +24,7 @@ from feedlens.operators.mining import (
 from feedlens.operators.posts import original_posts, post_baskets_of, unique_posts
 from feedlens.operators.topk import global_rank
 from feedlens.operators.windows import time_bounds, window_ends_of_ts
+from feedlens.session import written
 from feedlens.sources.tables import read_posts, read_stop_terms, read_track_terms
 
 WINDOW, SLIDE = "10 minutes", "1 minute"
@@ -202,6 +204,53 @@ def rule_churn(spark: SparkSession, data_dir: str, window: str = WINDOW,
                        .alias("status"))
 
 
+def _applications(rules: DataFrame, tested: DataFrame) -> DataFrame:
+    """(e, antecedent, consequent, n_applied, n_hit): how often rules hold in the baskets of their ``e``.
+
+    Baskets are cut to the items of their minute's rules, and equal ones counted together. Each
+    rule then meets only those that hold its antecedent's rarest item.
+    """
+    used = rules.select("e", F.explode(F.concat("antecedent", F.array("consequent"))).alias("item")).distinct()
+    listed = used.groupBy("e").agg(F.collect_set("item").alias("listed"))
+    cut = tested.join(broadcast_if_small(written(listed)), "e") \
+        .select("e", F.array_sort(F.array_intersect("items", "listed")).alias("held")).where(F.size("held") > 0)
+    cut = written(cut.groupBy("e", "held").agg(F.count("*").alias("n")))
+    each = cut.select("e", F.explode("held").alias("item"), "held", "n")
+    often = each.groupBy("e", "item").agg(F.sum("n").alias("times"))
+    # an item that no basket holds is the rarest: its rules meet none
+    rarest = rules.select("e", "antecedent", F.explode("antecedent").alias("item")).distinct() \
+        .join(often, ["e", "item"], "left").fillna({"times": 0}) \
+        .groupBy("e", "antecedent").agg(F.min(F.struct("times", "item"))["item"].alias("item"))
+    fits = F.size(F.array_except("antecedent", "held")) == 0
+    # per antecedent, so that rules with the same one don't repeat the search
+    held = rarest.join(each, ["e", "item"]).where(fits).select("e", "antecedent", "held", "n")
+    applied = written(held)
+    totals = applied.groupBy("e", "antecedent").agg(F.sum("n").alias("n_applied"))
+    hits = applied.select("e", "antecedent", F.explode("held").alias("consequent"), "n") \
+        .groupBy("e", "antecedent", "consequent").agg(F.sum("n").alias("n_hit"))
+    return rules.join(totals, ["e", "antecedent"], "left").join(hits, ["e", "antecedent", "consequent"], "left") \
+        .fillna({"n_applied": 0, "n_hit": 0})
+
+
+def rule_forecasts(spark: SparkSession, data_dir: str, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+    """Each window's rules, tested on the original posts of the slide that follows it.
+
+    ``n_applied`` counts the tested posts with the whole antecedent, ``n_hit`` those that also
+    have the consequent. The last window's rules are left out, since nothing follows them.
+    """
+    s = duration_us(slide)
+    b = written(baskets(spark, data_dir))
+    mined = mine_windows(b, window, slide)
+    if mined is None:
+        return spark.createDataFrame([], "window_end timestamp, antecedent array<string>, consequent string, "
+                                         "confidence double, n_applied bigint, n_hit bigint")
+    last = time_bounds(b, "ts", s)[1]
+    rules = written(derive_rules(*mined, ["e"], CONFIDENCE).where(F.col("e") < F.lit(last)).select("e", *RULE_COLUMNS[:3]))
+    tested = b.select(slot_start_us("ts", s).alias("e"), "items")
+    return _applications(rules, tested).select(
+        to_ts(F.col("e")).alias("window_end"), "antecedent", "consequent", "confidence", "n_applied", "n_hit")
+
+
 def tracked_association_rules(spark: SparkSession, data_dir: str, min_support: float = SUPPORT,
                               min_confidence: float = CONFIDENCE) -> DataFrame:
     """Per tracked keyword set, the rules mined from the original posts mentioning it."""
@@ -365,6 +414,16 @@ SELECT make_timestamp(g) AS window_end, antecedent, consequent,
 FROM j, bounds WHERE g > lo AND g <= hi AND now <> before
 """
 
+RULE_FORECASTS_SQL = f"""
+WITH RECURSIVE {_ORIGINAL_BASKETS}, {_WINDOWED}, {_MINE}
+SELECT make_timestamp(g) AS window_end, antecedent, consequent, any_value(confidence) AS confidence,
+       CAST(count(b.post_id) AS BIGINT) AS n_applied,
+       CAST(coalesce(count_if(list_contains(b.items, consequent)), 0) AS BIGINT) AS n_hit
+FROM rules JOIN bounds ON g < hi
+LEFT JOIN baskets b ON b.us // 60000000 * 60000000 = g AND list_has_all(b.items, antecedent)
+GROUP BY g, antecedent, consequent
+"""
+
 TRACKED_ASSOCIATION_RULES_SQL = f"""
 WITH RECURSIVE {_ORIGINAL_BASKETS},
 terms AS (SELECT DISTINCT post_id, lower(t) AS term

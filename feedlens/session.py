@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,3 +61,11 @@ def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder (``<dir>/<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a Parquet table below the checkpoint root: computed once, whoever reads it."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "tables")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

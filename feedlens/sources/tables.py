@@ -42,6 +42,25 @@ POSTS_SCHEMA = T.StructType([
     T.StructField("in_reply_to_screen_name", T.StringType()),
 ])
 
+# Links and quoted post that the service sends along with a post; at most one row per post.
+POST_ENTITIES_SCHEMA = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("urls", T.ArrayType(T.StructType([
+        T.StructField("url", T.StringType()),
+        T.StructField("expanded_url", T.StringType()),
+        T.StructField("display_url", T.StringType()),
+    ]))),
+    T.StructField("quoted_status", T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("user", T.StructType([
+            T.StructField("id", T.LongType()),
+            T.StructField("screen_name", T.StringType()),
+        ])),
+    ])),
+])
+
 # One row per line received on a text feed.
 LINE_FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -69,6 +88,7 @@ TRACK_TERMS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "posts": POSTS_SCHEMA,
+    "post_entities": POST_ENTITIES_SCHEMA,
     "line_feed": LINE_FEED_SCHEMA,
     "doc_lines": DOC_LINES_SCHEMA,
     "stop_terms": STOP_TERMS_SCHEMA,
@@ -85,6 +105,10 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posts")
 
 
+def read_post_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "post_entities")
+
+
 def read_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "line_feed")
 

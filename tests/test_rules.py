@@ -24,6 +24,7 @@ CASES = [
     ("windowed_frequent_itemsets", rules.WINDOWED_FREQUENT_ITEMSETS_SQL),
     ("windowed_association_rules", rules.WINDOWED_ASSOCIATION_RULES_SQL),
     ("rule_churn", rules.RULE_CHURN_SQL),
+    ("rule_forecasts", rules.RULE_FORECASTS_SQL),
     ("tracked_association_rules", rules.TRACKED_ASSOCIATION_RULES_SQL),
     ("cooccurring_pairs", rules.COOCCURRING_PAIRS_SQL),
     ("stop_word_coverage", rules.STOP_WORD_COVERAGE_SQL),
@@ -93,3 +94,11 @@ def test_rules_golden(spark):
     low = mine_itemsets(df, ["g"], 0.05)
     assert low.count() == 20
     assert association_rules(low, basket_thresholds(df, ["g"], 0.05), ["g"], 0.5).count() == 33
+
+
+def test_rules_apply_to_whole_antecedents(spark):
+    mined = spark.createDataFrame([(1, ["a", "b"], "c", 0.5), (1, ["a"], "c", 0.7), (1, ["z"], "a", 1.0), (2, ["a"], "b", 0.6)],
+                                  "e long, antecedent array<string>, consequent string, confidence double")
+    tested = spark.createDataFrame([(1, ["b", "a", "c"]), (1, ["a", "b", "x"]), (1, ["a", "c"]), (1, ["b"]), (3, ["a", "b"])], "e long, items array<string>")
+    found = {(r.e, *r.antecedent, r.consequent): (r.n_applied, r.n_hit) for r in rules._applications(mined, tested).collect()}
+    assert found == {(1, "a", "b", "c"): (2, 1), (1, "a", "c"): (3, 2), (1, "z", "a"): (0, 0), (2, "a", "b"): (0, 0)}

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
-TABLES = ["posts", "line_feed", "doc_lines", "stop_terms", "track_terms"]
+TABLES = ["posts", "post_entities", "line_feed", "doc_lines", "stop_terms", "track_terms"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

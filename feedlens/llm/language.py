@@ -94,11 +94,11 @@ class ContextTrees:
         return total, np.diff(bounds)
 
 
-def build_trees(counts: list[tuple[str, int, int]], min_context: int = MIN_CONTEXT) -> ContextTrees:
-    """Trees from (language, run of four bytes, count) rows."""
-    languages = sorted({x[0] for x in counts})
-    lang = np.array([languages.index(x[0]) for x in counts])
-    code, n = (np.array([x[k] for x in counts], np.int64) for k in (1, 2))
+def build_trees(counts: pa.Table, min_context: int = MIN_CONTEXT) -> ContextTrees:
+    """Trees from the columns lang, code (a run of four bytes) and n."""
+    languages = sorted(pc.unique(counts["lang"]).to_pylist())
+    lang = pc.index_in(counts["lang"], pa.array(languages)).to_numpy()
+    code, n = (counts[x].to_numpy() for x in ("code", "n"))
     seen = np.unique(code & 255)
     symbol = np.zeros(256, np.int64)
     symbol[seen] = np.arange(1, len(seen) + 1)
@@ -107,7 +107,7 @@ def build_trees(counts: list[tuple[str, int, int]], min_context: int = MIN_CONTE
     size, many = int(symbol.max()) + 1, len(languages)
     runs = [symbol[(code >> shift) & 255] for shift in (24, 16, 8, 0)]
 
-    bits = np.full((1, size, many), 1 / 256)  # below all contexts, every byte is as likely
+    bits = np.full((1, size, many), 1 / 256, np.float32)  # below all contexts, every byte is as likely
     node = np.zeros(size**3, np.int64)
     for order in range(4):
         key = np.zeros(len(code), np.int64)
@@ -118,10 +118,10 @@ def build_trees(counts: list[tuple[str, int, int]], min_context: int = MIN_CONTE
         index = np.full(size**order, -1)
         index[kept] = np.arange(len(kept))
         here = index[key] >= 0
-        table = np.zeros((len(kept), size, many))
+        table = np.zeros((len(kept), size, many), np.float32)
         np.add.at(table, (index[key][here], runs[3][here], lang[here]), n[here])
         known = table > 0
-        kinds, sums = known.sum(1, keepdims=True), table.sum(1, keepdims=True)
+        kinds, sums = known.sum(1, keepdims=True, dtype=np.float32), table.sum(1, keepdims=True)
         # the node that predicts when this context is no help: that of the next shorter one
         shorter = bits[node[kept % size ** max(order - 1, 0)]] if order else bits[np.zeros(len(kept), int)]
         left = np.where(known, 0, shorter)
@@ -142,12 +142,12 @@ def learn_trees(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
 
     ``labelled`` has doc_id, text and lang. Texts are drawn by a hash of their ids.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     drawn = labelled.join(F.broadcast(share), "lang")  # one row per language
     drawn = drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * F.col("share"))
-    counts = _count_contexts(drawn).collect()
-    return build_trees([tuple(x) for x in counts]) if counts else None
+    counts = _count_contexts(drawn).toArrow()
+    return build_trees(counts) if len(counts) else None
 
 
 def predict_language(documents: DataFrame, trees: ContextTrees | None, *keep: str) -> DataFrame:

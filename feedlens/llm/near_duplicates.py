@@ -210,9 +210,9 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, the one with the smallest id."""
     first = link_near_duplicates(documents).where("doc_id = class_id").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
-    kept = documents.join(first, "doc_id")
-    repeated = kept.where("rows > 1").dropDuplicates(["doc_id"])
-    return kept.where("rows = 1").union(repeated).select(documents.columns)
+    once = documents.join(first.where("rows = 1"), "doc_id", "left_semi")
+    repeated = documents.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.union(repeated).select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,9 +183,11 @@ def masked(text: Column, found: Column) -> Column:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The same documents and columns with personal data masked."""
-    found = find_personal_data(documents)
-    text = masked(F.col("text"), F.col("found"))
-    return found.withColumn("text", text).select(documents.columns)
+    # the other columns travel in one, so that none can be taken for a column of the search
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    found = find_personal_data(documents.select("doc_id", "text", F.struct(*others).alias("others")))
+    text = masked(F.col("text"), F.col("found")).alias("text")
+    return found.select(*(text if c == "text" else F.col("others")[c].alias(c) for c in documents.columns))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

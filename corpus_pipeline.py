@@ -21,10 +21,17 @@ from feedlens.llm.stored import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang``; drop documents without letters, and those that their most likely language
-    encodes in more bits than plain bytes take."""
-    found = predict_language(docs, learn_trees(docs), *docs.columns)
+    encodes in more bits than plain bytes take. Where no document is labelled, there is nothing
+    to judge by, and all stay."""
+    trees = learn_trees(docs)
+    if trees is None:
+        return docs
+    # the other columns travel in one, so that their names can't clash with those of the prediction
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    found = predict_language(docs.select(others, "text"), trees, "others", "text")
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < 8))
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    own = {"text": F.col("text"), "lang": F.col("lang_pred")}
+    return kept.select(*(own.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask personal data; every document stays."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

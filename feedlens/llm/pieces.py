@@ -58,15 +58,18 @@ class PieceModel:
         self.split = re.compile(f"{_SPACE}+[^{_SPACE}{line}]*|[^{_SPACE}{line}]+|\n").findall
         self.bytes = {int(self.names[k][3:5], 16): k for k in range(len(self.names)) if model.is_byte(k)}
         self.byte_of = {k: b for b, k in self.bytes.items()}
-        self.words: dict[str, tuple[float, tuple[int, ...], float]] = {}
+        self.data = [bytes([self.byte_of[k]]) if k in self.byte_of else x.encode() for k, x in enumerate(self.names)]
+        self.words: dict[str, tuple[float, tuple[int, ...], float, bool]] = {}
+        self.searched: dict[str, list[Segmentation]] = {}
 
     def as_bytes(self, char: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character that has no piece."""
         data = (_SPACE if char == _LITERAL else char).encode()
         return _BYTE_SCORE * len(data), tuple([self.bytes[b] for b in data])
 
-    def look_up(self, word: str) -> tuple[float, tuple[int, ...], float]:
-        """A word's best score and pieces, and how much the next best segmentation loses.
+    def look_up(self, word: str) -> tuple[float, tuple[int, ...], float, bool]:
+        """A word's best score and pieces, how much the next best segmentation loses, and whether
+        the pieces give the word back.
 
         That one leaves the best path at some position for the second best way to get there.
         """
@@ -97,7 +100,8 @@ class PieceModel:
                 gap = best[at] - second[at]
             at, piece = came[at]
             ids = piece + ids
-        return best[size], ids, gap
+        exact = b"".join([self.data[k] for k in ids]) == word.replace(_LITERAL, _SPACE).encode()
+        return best[size], ids, gap, exact
 
     def lattice(self, word: str) -> tuple[list[float], list[list[Arc]]]:
         """The best score up to each position, and the pieces that end there."""
@@ -139,9 +143,18 @@ class PieceModel:
                 heapq.heappush(queue, (-(best[start] + score + tail), start, pushed, score + tail, (piece, path)))
         return found
 
-    def combine(self, text: str) -> tuple[float, list[tuple[int, ...]], list[Segmentation]]:
-        """A text's best score, its words' best pieces, and the smallest losses against that
-        score, each with the changes (word, pieces) that cause it."""
+    def alternatives(self, word: str) -> list[Segmentation]:
+        """The best segmentations of a word, searched for once."""
+        found = self.searched.get(word)
+        if found is None:
+            if len(self.searched) >= REMEMBERED:
+                self.searched.clear()
+            found = self.searched[word] = self.search(word)
+        return found
+
+    def combine(self, text: str) -> tuple[float, list[tuple[int, ...]], list[tuple[float, tuple]], bool]:
+        """A text's best score, its words' best pieces, the smallest losses against that score, each
+        with the changes (word, pieces) that cause it, and whether the pieces give the text back."""
         marked = _SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE) if text else ""
         cut, words = self.split(marked), self.words
         known = []
@@ -156,17 +169,17 @@ class PieceModel:
         losses: list[tuple[float, tuple]] = [(0.0, ())]
         # any change of another word loses at least as much as each of these alone
         for k in heapq.nsmallest(self.n_best - 1, range(len(known)), key=lambda k: known[k][2]):
-            options = self.search(cut[k])
+            options = self.alternatives(cut[k])
             more = [
                 (loss + options[0][0] - score, (*changes, (k, ids))) for loss, changes in losses for score, ids in options[1:]
             ]
             losses = sorted(losses + more, key=lambda x: x[0])[: self.n_best]
         total = math.fsum(x[0] for x in known)
-        return total, chosen, losses
+        return total, chosen, losses, all([x[3] for x in known])
 
     def segment(self, text: str) -> list[Segmentation]:
         """The best segmentations of a text, by falling score."""
-        total, chosen, losses = self.combine(text)
+        total, chosen, losses, _ = self.combine(text)
         out = []
         for loss, changes in losses:
             changed = dict(changes)
@@ -196,11 +209,14 @@ def load_model(path: str, n_best: int) -> PieceModel:
 
 
 def encode_texts(documents: DataFrame, model: str, n_best: int = 3) -> DataFrame:
-    """(doc_id, ids, n_pieces, scores, exact) for every row of ``documents`` (doc_id, text).
+    """(doc_id, ids, n_pieces, scores, exact, others) for every row of ``documents`` (doc_id, text).
 
     ``ids`` is the best segmentation, ``scores`` are those of the ``n_best`` best, and ``exact``
-    tells whether the pieces decode to the text. ``model`` is a file that all workers can open.
+    tells whether the pieces decode to the text. ``others`` are the segmentations after the best,
+    each as its changes: ``ids`` take the place of ``many`` pieces from ``start`` on. ``model`` is a
+    file that all workers can open.
     """
+    change = pa.struct([("start", pa.int64()), ("many", pa.int32()), ("ids", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_model(model, n_best)
@@ -208,23 +224,29 @@ def encode_texts(documents: DataFrame, model: str, n_best: int = 3) -> DataFrame
             for row in range(0, len(batch), 256):
                 part = batch.slice(row, 256)
                 texts = [x or "" for x in part.column(1).to_pylist()]
-                ids, scores, exact = [], [], []
+                ids, scores, exact, others = [], [], [], []
                 for text in texts:
-                    total, chosen, losses = pieces.combine(text)
+                    total, chosen, losses, whole = pieces.combine(text)
                     ids.append([x for word in chosen for x in word])
                     scores.append([total - loss for loss, _ in losses])
-                    exact.append(pieces.decode(ids[-1]) == text)
+                    exact.append(whole)
+                    start = {k: sum(map(len, chosen[:k])) for _, changes in losses for k, _ in changes}
+                    others.append([
+                        [{"start": start[k], "many": len(chosen[k]), "ids": x} for k, x in sorted(changes)] for _, changes in losses[1:]
+                    ])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(list(map(len, ids)), pa.int64()),
                         pa.array(scores, pa.list_(pa.float64())), pa.array(exact, pa.bool_()),
+                        pa.array(others, pa.list_(pa.list_(change))),
                     ],
-                    ["doc_id", "ids", "n_pieces", "scores", "exact"],
+                    ["doc_id", "ids", "n_pieces", "scores", "exact", "others"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, ids array<int>, n_pieces long, scores array<double>, exact boolean"
+        run, f"doc_id {kind}, ids array<int>, n_pieces long, scores array<double>, exact boolean, "
+        "others array<array<struct<start: long, many: int, ids: array<int>>>>"
     )
 
 

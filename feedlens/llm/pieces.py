@@ -58,10 +58,23 @@ class PieceModel:
         self.split = re.compile(f"{_SPACE}+[^{_SPACE}{line}]*|[^{_SPACE}{line}]+|\n").findall
         self.bytes = {int(self.names[k][3:5], 16): k for k in range(len(self.names)) if model.is_byte(k)}
         self.byte_of = {k: b for b, k in self.bytes.items()}
+        self.first = self.tree()
         self.data = [bytes([self.byte_of[k]]) if k in self.byte_of else x.encode() for k, x in enumerate(self.names)]
         self.words: dict[str, tuple[float, tuple[int, ...], float, bool]] = {}
         self.searched: dict[str, list[Segmentation]] = {}
 
+    def tree(self) -> dict[str, tuple]:
+        """The pieces character by character: what may follow, and the score and ids of a piece that
+        ends here. A character that is no piece has those of its bytes."""
+        first: dict[str, tuple] = {}
+        for name in sorted(self.table):  # a beginning comes before what it begins
+            follow = first
+            for char in name[:-1]:
+                follow = follow[char][0]
+            piece = self.table[name] or (self.as_bytes(name) if len(name) == 1 else (None, None))
+            follow[name[-1]] = ({}, *piece)
+        return first
+
     def as_bytes(self, char: str) -> tuple[float, tuple[int, ...]]:
         """Score and ids of a character that has no piece."""
         data = (_SPACE if char == _LITERAL else char).encode()
@@ -73,33 +86,36 @@ class PieceModel:
 
         That one leaves the best path at some position for the second best way to get there.
         """
-        size, get = len(word), self.table.get
+        size = len(word)
         best = [0.0] + [-math.inf] * size
         second = [-math.inf] * (size + 1)
         came: list = [None] * (size + 1)
         for start in range(size):
-            so_far = best[start]
-            end = start + 1
-            piece = get(word[start:end]) or self.as_bytes(word[start])
-            while piece is not None:  # else no longer piece begins like this
-                if piece:
-                    score = so_far + piece[0]
+            so_far, end = best[start], start
+            follow = self.first
+            if word[start] not in follow:
+                follow[word[start]] = ({}, *self.as_bytes(word[start]))
+            for char in word[start:]:
+                node = follow.get(char)
+                if node is None:  # no longer piece begins like this
+                    break
+                end += 1
+                follow, cost, ids = node
+                if cost is not None:
+                    score = so_far + cost
                     if score > best[end]:
                         second[end] = best[end]
                         best[end] = score
-                        came[end] = (start, piece[1])
+                        came[end] = (start, ids)
                     elif score > second[end]:
                         second[end] = score
-                if end == size:
-                    break
-                end += 1
-                piece = get(word[start:end])
-        at, ids, gap = size, (), math.inf
+        at, parts, gap = size, [], math.inf
         while at:
             if best[at] - second[at] < gap:
                 gap = best[at] - second[at]
             at, piece = came[at]
-            ids = piece + ids
+            parts.append(piece)
+        ids = tuple([k for piece in reversed(parts) for k in piece])
         exact = b"".join([self.data[k] for k in ids]) == word.replace(_LITERAL, _SPACE).encode()
         return best[size], ids, gap, exact
 

@@ -152,7 +152,8 @@ def rank_rules(rules: DataFrame, groups: list[str]) -> DataFrame:
 
 def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
                           min_support: float, lo_us: int, hi_us: int,
-                          basket_id: str = "post_id") -> tuple[DataFrame, DataFrame]:
+                          basket_id: str = "post_id", groups: tuple[str, ...] = (),
+                          least_count: int = 1) -> tuple[DataFrame, DataFrame]:
     """Itemsets frequent in every sliding window ``[e - W, e)`` with ends e in
     [lo_us, hi_us], without copying baskets into the W/S windows that hold them.
 
@@ -163,57 +164,60 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
     every basket of e holding it generates it and its window count is exact; itemsets
     frequent nowhere are discarded by the threshold.
 
-    Returns (itemsets (e, items, freq), thresholds (e, n_baskets, min_count)).
+    With ``groups``, columns of ``baskets``, each group's windows are mined apart. An itemset
+    needs ``least_count`` baskets even where the support asks for fewer.
+
+    Returns (itemsets (groups..., e, items, freq), thresholds (groups..., e, n_baskets, min_count)).
     """
     from feedlens.functions.time import slot_end_us
     from feedlens.operators.windows import pane_length, window_ends_of_pane
 
     checkpoint_root(baskets.sparkSession)
-    g = pane_length(window_us, slide_us)
-    b = baskets.select(basket_id, "items", slot_end_us("ts", g).alias("p"))
+    g, own = pane_length(window_us, slide_us), list(groups)
+    b = baskets.select(*own, basket_id, "items", slot_end_us("ts", g).alias("p"))
 
     def to_windows(df: DataFrame, cols: list[str]) -> DataFrame:
-        ex = df.select(*cols, "freq", F.explode(window_ends_of_pane(F.col("p"), window_us,
+        ex = df.select(*own, *cols, "freq", F.explode(window_ends_of_pane(F.col("p"), window_us,
                                                                     slide_us)).alias("e"))
         ex = ex.where((F.col("e") >= F.lit(lo_us)) & (F.col("e") <= F.lit(hi_us)))
-        return ex.groupBy("e", *cols).agg(F.sum("freq").alias("freq"))
+        return ex.groupBy("e", *own, *cols).agg(F.sum("freq").alias("freq"))
 
     def to_panes(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(*cols, F.explode(F.sequence(
+        return df.select(*own, *cols, F.explode(F.sequence(
             F.col("e") - F.lit(window_us - g), F.col("e"), F.lit(g))).alias("p")).distinct()
 
-    per_pane = b.groupBy("p").agg(F.count("*").alias("freq"))
+    per_pane = b.groupBy(*own, "p").agg(F.count("*").alias("freq"))
     thr = to_windows(per_pane, []).select(
-        "e", F.col("freq").alias("n_baskets"),
-        F.ceil(F.lit(float(min_support)) * F.col("freq")).cast("long").alias("min_count")) \
+        *own, "e", F.col("freq").alias("n_baskets"),
+        F.greatest(F.ceil(F.lit(float(min_support)) * F.col("freq")), F.lit(least_count)).cast("long").alias("min_count")) \
         .checkpoint(eager=True)
 
-    limits = broadcast_if_small(thr.select("e", "min_count"))
+    limits = broadcast_if_small(thr.select(*own, "e", "min_count"))
 
     def frequent(counts: DataFrame, col: str) -> DataFrame:
-        return to_windows(counts, [col]).join(limits, ["e"]) \
-            .where(F.col("freq") >= F.col("min_count")).select("e", col, "freq") \
+        return to_windows(counts, [col]).join(limits, [*own, "e"]) \
+            .where(F.col("freq") >= F.col("min_count")).select(*own, "e", col, "freq") \
             .checkpoint(eager=True)
 
-    single = b.select("p", basket_id, F.explode("items").alias("item"))
-    f1 = frequent(single.groupBy("p", "item").agg(F.count("*").alias("freq")), "item")
-    results = [f1.select("e", F.array("item").alias("items"), "freq")]
+    single = b.select(*own, "p", basket_id, F.explode("items").alias("item"))
+    f1 = frequent(single.groupBy(*own, "p", "item").agg(F.count("*").alias("freq")), "item")
+    results = [f1.select(*own, "e", F.array("item").alias("items"), "freq")]
 
-    kept = _frequent_part(b, to_panes(f1, ["item"]).checkpoint(eager=True), ["p"], basket_id, "items")
-    cur = kept.select(basket_id, "p", F.posexplode("fitems").alias("pos", "item"), "fitems") \
-        .select(basket_id, "p", F.array("item").alias("itemset"),
+    kept = _frequent_part(b, to_panes(f1, ["item"]).checkpoint(eager=True), [*own, "p"], basket_id, "items")
+    cur = kept.select(*own, basket_id, "p", F.posexplode("fitems").alias("pos", "item"), "fitems") \
+        .select(*own, basket_id, "p", F.array("item").alias("itemset"),
                 F.slice("fitems", F.col("pos") + 2, F.size("fitems")).alias("rest")) \
         .where(F.size("rest") > 0).checkpoint(eager=True)
     while True:
-        cand = cur.select(basket_id, "p", "itemset", F.posexplode("rest").alias("j", "y"), "rest") \
-            .select(basket_id, "p", F.concat("itemset", F.array("y")).alias("itemset"),
+        cand = cur.select(*own, basket_id, "p", "itemset", F.posexplode("rest").alias("j", "y"), "rest") \
+            .select(*own, basket_id, "p", F.concat("itemset", F.array("y")).alias("itemset"),
                     F.slice("rest", F.col("j") + 2, F.size("rest")).alias("rest"))
-        fk = frequent(cand.groupBy("p", "itemset").agg(F.count("*").alias("freq")), "itemset")
+        fk = frequent(cand.groupBy(*own, "p", "itemset").agg(F.count("*").alias("freq")), "itemset")
         if fk.isEmpty():
             break
         results.append(fk.withColumnRenamed("itemset", "items"))
         cur = cand.where(F.size("rest") > 0) \
-            .join(to_panes(fk, ["itemset"]), ["p", "itemset"], "left_semi").checkpoint(eager=True)
+            .join(to_panes(fk, ["itemset"]), [*own, "p", "itemset"], "left_semi").checkpoint(eager=True)
         if cur.isEmpty():
             break
     out = results[0]

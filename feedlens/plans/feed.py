@@ -245,6 +245,27 @@ def approx_text_length_quantiles(spark: SparkSession, data_dir: str,
                                           for i, name in enumerate(["p50", "p90", "p99"])])
 
 
+def sliding_text_length_quantiles(spark: SparkSession, data_dir: str, window: str = "10 minutes",
+                                  slide: str = "1 minute") -> DataFrame:
+    """Every slide, the median, 90th and 99th percentile of text length over the last window.
+
+    Texts are counted by length per pane and the counts summed into windows. A window has as many
+    rows as different lengths, however many posts it holds, and its percentiles are exact.
+    """
+    w, s = duration_us(window), duration_us(slide)
+    texts = _texts(spark, data_dir).where(F.col("ts").isNotNull())
+    panes = add_pane(texts.select("ts", F.length("text").alias("length")), "ts", w, s)
+    panes = panes.groupBy("length", "pane_end").agg(F.count("*").alias("n"))
+    counts = sliding_sums(panes, ["length"], ["n"], w, s)
+    end = Window.partitionBy("window_end_us")
+    upto = counts.select("window_end_us", "length", F.sum("n").over(end).alias("n_posts"),
+                         F.sum("n").over(end.orderBy("length")).alias("upto"))
+    reached = [F.min(F.when(F.col("upto") * 100 >= F.col("n_posts") * p, F.col("length"))).cast("double").alias(f"p{p}")
+               for p in (50, 90, 99)]
+    return upto.groupBy("window_end_us", "n_posts").agg(*reached).select(
+        to_ts(F.col("window_end_us")).alias("window_end"), "n_posts", "p50", "p90", "p99")
+
+
 def repost_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reposted original and minute with reposts: reposts then, and the running total.
 
@@ -577,6 +598,15 @@ SELECT make_timestamp((us // 60000000 + k) * 60000000) AS window_end,
 FROM q, range(1, 61) r(k) GROUP BY 1
 """
 
+SLIDING_TEXT_LENGTH_QUANTILES_SQL = f"""
+WITH {_UNIQUE},
+w AS (SELECT epoch_us(created_at) // 60000000 + k AS e, list_sort(list(length(text))) AS lengths, count(*) AS n
+      FROM p, range(1, 11) r(k) WHERE created_at IS NOT NULL AND text IS NOT NULL GROUP BY 1)
+SELECT make_timestamp(e * 60000000) AS window_end, n AS n_posts, lengths[(50 * n + 99) // 100]::DOUBLE AS p50,
+       lengths[(90 * n + 99) // 100]::DOUBLE AS p90, lengths[(99 * n + 99) // 100]::DOUBLE AS p99
+FROM w
+"""
+
 REPOST_TIMELINE_SQL = f"""
 WITH {_UNIQUE},
 m AS (SELECT retweeted_status.id AS original_post_id,

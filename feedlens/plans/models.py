@@ -1,6 +1,6 @@
-"""Supervised models over the post feed, trained and applied with Spark ML pipelines.
+"""Models learnt from the post feed: a language tagger, a repost predictor and topics.
 
-Both models use the same distributed text featurization: letter-run tokens
+The two supervised models are Spark ML pipelines. Both use the same distributed text featurization: letter-run tokens
 (``RegexTokenizer``), hashed term frequencies (``HashingTF``, no vocabulary to collect on
 the driver) and IDF weights, followed by logistic regression. Training and scoring are
 Spark jobs; nothing but model coefficients ever reaches the driver.
@@ -17,9 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import letter_tokens, long_tokens, without_words
 from feedlens.functions.time import duration_us
+from feedlens.operators.broadcasts import broadcast_if_small
 from feedlens.operators.posts import AUTHOR, unique_posts
-from feedlens.sources.tables import read_posts
+from feedlens.operators.topics import learn_topics
+from feedlens.plans.rules import load_stop_words
+from feedlens.session import written
+from feedlens.sources.tables import read_posts, read_stop_terms
 
 HELD_OUT_MOD = 7
 
@@ -126,3 +131,24 @@ def repost_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("post_id", "author", F.col("label").cast("boolean").alias("reposted"),
                          (F.col("p_repost") >= 0.5).alias("predicted"),
                          F.col("p_repost").cast("double"))
+
+
+def topic_texts(posts: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """(text_id, words): the different words of each original post, at least three letters long."""
+    words = F.array_distinct(without_words(long_tokens(letter_tokens("text")), load_stop_words(stop_terms)))
+    d = unique_posts(posts, words=words, is_repost=F.col("retweeted_status").isNotNull())
+    return d.where(~F.col("is_repost") & F.col("words").isNotNull()).select(F.col("post_id").alias("text_id"), "words")
+
+
+def post_topics(spark: SparkSession, data_dir: str, topics: int = 10, min_posts: int = 5) -> DataFrame:
+    """Topics of the original posts, each described by the weights of its words.
+
+    Held-out posts aren't learnt from, nor are words found in fewer than ``min_posts`` others.
+    """
+    texts = topic_texts(read_posts(spark, data_dir), read_stop_terms(spark, data_dir))
+    texts = written(texts.where(F.pmod("text_id", F.lit(HELD_OUT_MOD)) != 0))
+    each = texts.select("text_id", F.explode("words").alias("word"))
+    common = each.groupBy("word").count().where(F.col("count") >= min_posts).select("word")
+    known = each.join(broadcast_if_small(written(common)), "word").groupBy("text_id").agg(F.collect_list("word").alias("words"))
+    weights = learn_topics(known, topics)
+    return weights.select(F.posexplode("weights").alias("topic", "weight"), "word").select("topic", "word", "weight")

@@ -118,7 +118,8 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = S
 
 
 def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
-                 min_support: float = SUPPORT, bounds: tuple[int, int] | None = None):
+                 min_support: float = SUPPORT, bounds: tuple[int, int] | None = None,
+                 groups: tuple[str, ...] = (), least_count: int = 1):
     """(itemsets, thresholds) of every sliding window of baskets ``b`` (post_id, ts,
     items), keyed by window end ``e`` in micros; None when there is no window. The baskets are
     read several times, so they should be stored."""
@@ -126,18 +127,20 @@ def mine_windows(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
     bounds = bounds or time_bounds(b, "ts", s)
     if bounds is None or bounds[0] > bounds[1]:
         return None
-    return mine_sliding_itemsets(b, w, s, min_support, bounds[0], bounds[1])
+    return mine_sliding_itemsets(b, w, s, min_support, bounds[0], bounds[1], groups=groups, least_count=least_count)
 
 
 def ranked_window_rules(b: DataFrame, window: str = WINDOW, slide: str = SLIDE,
                         min_support: float = SUPPORT, min_confidence: float = CONFIDENCE,
-                        bounds: tuple[int, int] | None = None) -> DataFrame | None:
-    """Ranked rules of every sliding window of baskets ``b``, with ``window_end``."""
-    res = mine_windows(b, window, slide, min_support, bounds)
+                        bounds: tuple[int, int] | None = None, groups: tuple[str, ...] = (),
+                        least_count: int = 1) -> DataFrame | None:
+    """Ranked rules of every sliding window of baskets ``b``, with ``window_end``; with ``groups``,
+    columns of ``b``, those of each group's own windows."""
+    res = mine_windows(b, window, slide, min_support, bounds, groups, least_count)
     if res is None:
         return None
-    rules = derive_rules(res[0], res[1], ["e"], min_confidence)
-    return rank_rules(rules, ["e"]).select(to_ts(F.col("e")).alias("window_end"), "rank",
+    rules = derive_rules(res[0], res[1], [*groups, "e"], min_confidence)
+    return rank_rules(rules, [*groups, "e"]).select(*groups, to_ts(F.col("e")).alias("window_end"), "rank",
                                            *RULE_COLUMNS)
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("repost_share_hourly", feed.REPOST_SHARE_HOURLY_SQL),
     ("posts_per_lang_day", feed.POSTS_PER_LANG_DAY_SQL),
     ("distinct_authors_per_window", feed.DISTINCT_AUTHORS_PER_WINDOW_SQL),
+    ("sliding_text_length_quantiles", feed.SLIDING_TEXT_LENGTH_QUANTILES_SQL),
     ("repost_timeline", feed.REPOST_TIMELINE_SQL),
     ("first_repost_delay", feed.FIRST_REPOST_DELAY_SQL),
     ("feed_idle_gaps", feed.FEED_IDLE_GAPS_SQL),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.time import duration_us, slot_end_us, to_ts, utc_date
@@ -177,9 +177,11 @@ def _running_values(pairs: DataFrame, slide_us: int, lo: int, hi: int) -> DataFr
 
 
 def all_time_leaders(pairs: DataFrame, lo: int, hi: int, slide_us: int, k: int = 10,
-                     probe: int = 64) -> DataFrame:
+                     probe: int = 64, board: Column | None = None) -> DataFrame:
     """Per window end e in [lo, hi]: the k authors with most distinct reposters before e.
 
+    ``board``, a function of ``retweeted``, gives each of its values a ranking of its own.
+
     Expanding every author's step function to every end would cost authors x ends. Values
     only grow, so the k-th best value among a few ``probe`` authors (the ones with the
     largest final counts) is a non-decreasing lower bound L(e) of the true k-th value. An
@@ -188,33 +190,35 @@ def all_time_leaders(pairs: DataFrame, lo: int, hi: int, slide_us: int, k: int =
     with one row per value below the highest level, bounded by the k-th best final count)
     and only the remaining ends are materialised and ranked.
     """
-    steps = _running_values(pairs, slide_us, lo, hi).checkpoint(eager=True)
-    finals = steps.groupBy("retweeted").agg(F.max("v").alias("vmax"))
-    probes = finals.orderBy(F.desc("vmax"), F.asc("retweeted")).limit(probe).select("retweeted")
+    steps = _running_values(pairs, slide_us, lo, hi) \
+        .withColumn("board", F.lit("") if board is None else board).checkpoint(eager=True)
+    finals = steps.groupBy("board", "retweeted").agg(F.max("v").alias("vmax"))
+    probes = top_k(finals, ["board"], [F.desc("vmax"), F.asc("retweeted")], probe).select("retweeted")
     probe_grid = steps.join(F.broadcast(probes), "retweeted").select(
-        "retweeted", "v", F.explode(F.sequence("first_end", F.col("next_end") - F.lit(slide_us),
+        "board", "retweeted", "v", F.explode(F.sequence("first_end", F.col("next_end") - F.lit(slide_us),
                                                F.lit(slide_us))).alias("e"))
-    kth = top_k(probe_grid.where(F.col("e") <= F.lit(hi)), ["e"],
+    kth = top_k(probe_grid.where(F.col("e") <= F.lit(hi)), ["board", "e"],
                 [F.desc("v"), F.asc("retweeted")], k).where(F.col("rank") == F.lit(k))
     # L(e): running maximum of the probes' k-th value; one row per end where it rises
-    lw = Window.orderBy("e").rowsBetween(Window.unboundedPreceding, 0)
+    by_end = Window.partitionBy("board").orderBy("e")
+    lw = by_end.rowsBetween(Window.unboundedPreceding, 0)
     levels = kth.where((F.col("e") >= F.lit(lo)) & (F.col("e") <= F.lit(hi))) \
-        .select("e", F.max("v").over(lw).alias("level"))
-    rises = levels.withColumn("prev", F.lag("level").over(Window.orderBy("e"))) \
+        .select("board", "e", F.max("v").over(lw).alias("level"))
+    rises = levels.withColumn("prev", F.lag("level").over(by_end)) \
         .where(F.col("prev").isNull() | (F.col("level") > F.col("prev"))) \
-        .withColumn("below", F.coalesce(F.lag("level").over(Window.orderBy("e")), F.lit(0)))
+        .withColumn("below", F.coalesce(F.lag("level").over(by_end), F.lit(0)))
     # cut(v): the first end where L exceeds v, for every v under the highest level
-    cuts = rises.select(F.explode(F.sequence("below", F.col("level") - F.lit(1))).alias("v"),
+    cuts = rises.select("board", F.explode(F.sequence("below", F.col("level") - F.lit(1))).alias("v"),
                         F.col("e").alias("cut")).where(F.col("v") >= F.lit(0))
-    kept = steps.join(broadcast_if_small(cuts), "v", "left") \
+    kept = steps.join(broadcast_if_small(cuts), ["board", "v"], "left") \
         .withColumn("stop", F.least("next_end", F.coalesce("cut", F.lit(hi + slide_us))))
     kept = kept.withColumn("start", F.greatest("first_end", F.lit(lo))) \
         .withColumn("stop", F.least("stop", F.lit(hi + slide_us))) \
         .where(F.col("start") < F.col("stop"))
-    grid = kept.select("retweeted", "v", F.explode(F.sequence(
+    grid = kept.select("board", "retweeted", "v", F.explode(F.sequence(
         "start", F.col("stop") - F.lit(slide_us), F.lit(slide_us))).alias("e"))
-    return top_k(grid, ["e"], [F.desc("v"), F.asc("retweeted")], k) \
-        .withColumnRenamed("v", "n_retweeters")
+    return top_k(grid, ["board", "e"], [F.desc("v"), F.asc("retweeted")], k) \
+        .drop("board").withColumnRenamed("v", "n_retweeters")
 
 
 def _smallest_names_running(pairs: DataFrame, keep: int) -> DataFrame:
@@ -249,7 +253,7 @@ def _smallest_names_running(pairs: DataFrame, keep: int) -> DataFrame:
 def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINUTE,
                          k: int = 10, top_n: int = 5,
                          bounds: tuple[int, int] | None = None,
-                         pairs: DataFrame | None = None) -> DataFrame:
+                         pairs: DataFrame | None = None, board: Column | None = None) -> DataFrame:
     """Per window end: the k authors with most distinct reposters since the feed began,
     each with up to ``top_n`` of its reposters seen so far, by reposts inside the window
     (0 for reposters absent from it), ties by name.
@@ -257,7 +261,8 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
     Window ends run over ``bounds`` (micros, inclusive), by default from the first end
     above the earliest edge to the first end above the latest. ``pairs`` (each pair's
     first repost, as from ``first_reposts``) may be given when ``edges`` holds only the
-    edges inside the windows, as an incremental job keeps it."""
+    edges inside the windows, as an incremental job keeps it. For ``board`` see
+    ``all_time_leaders``."""
     spark = edges.sparkSession
     w, s = duration_us(window), duration_us(slide)
     # the edges feed several actions (bounds, pairs, window counts); materialise them once
@@ -267,7 +272,7 @@ def all_time_leaderboard(edges: DataFrame, window: str = HOUR, slide: str = MINU
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
     lo, hi = bounds
     pairs = first_reposts(edges) if pairs is None else pairs
-    leaders = all_time_leaders(pairs, lo, hi, s, k).checkpoint(eager=True)
+    leaders = all_time_leaders(pairs, lo, hi, s, k, board=board).checkpoint(eager=True)
     lb_authors = broadcast_if_small(leaders.select("retweeted").distinct())
     lb_edges = edges.join(lb_authors, "retweeted", "left_semi")
 

@@ -23,6 +23,9 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPACES = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 
+#: The prior weighs at most as much as so many documents.
+STRONGEST = 1000.0
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
@@ -70,16 +73,29 @@ def breaks_rule() -> Column:
     return base_failed() | (2 * F.col("n_symbols") > F.col("n_words")) | (3 * F.col("n_dup_lines") > F.col("n_lines"))
 
 
+def fit_prior(hosts: float, docs: float, failures: float, squares: float, between: float) -> tuple[float, float]:
+    """Mean and strength, in documents, of a beta prior for the hosts' failure rates.
+
+    Moments of the beta-binomial distribution, from sums over the hosts: their number, documents,
+    failures, squared documents, and squared failures per document. What chance alone makes the
+    rates differ is taken off first, so hosts with one document each say nothing about how hosts
+    differ. Then the prior is as strong as allowed.
+    """
+    mean = min(max(failures / docs, 1e-3), 1 - 1e-3) if docs else 0.5
+    chance = mean * (1 - mean)
+    room = docs - squares / docs - (hosts - 1) if docs else 0.0
+    alike = (between - mean * mean * docs - chance * (hosts - 1)) / (chance * room) if room > 1e-9 else 0.0
+    return mean, min(max(1 / alike - 1, 1.0), STRONGEST) if alike > 0 else STRONGEST
+
+
 def host_rates(rows: DataFrame, host_column: str) -> DataFrame:
     """Per host: documents, failures and the failure rate shrunk by the prior of all hosts."""
     hosts = rows.groupBy(host_column).agg(
         F.count("*").alias("host_docs"), F.sum(F.col("broken").cast("long")).alias("host_failures")
     )
-    rate = F.col("host_failures") / F.col("host_docs")
-    mean, spread = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    mean = min(max(mean or 0.0, 1e-3), 1 - 1e-3)
-    # method of moments; hosts that hardly differ get a strong prior, a lone host a weak one
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1.0
+    docs, failures = F.col("host_docs"), F.col("host_failures")
+    sums = hosts.agg(F.count("*"), F.sum(docs), F.sum(failures), F.sum(docs * docs.cast("double")), F.sum(failures * failures / docs)).first()
+    mean, strength = fit_prior(*(float(x or 0) for x in sums))
     return hosts.withColumn(
         "host_failure_rate", (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
     )

@@ -1,9 +1,10 @@
 """Token totals by source, language and tokenizer version, maintained from changes.
 
 Documents arrive, are revised and are withdrawn in batches. Each batch is turned into signed
-rows: a document's former count is taken back and its new one added. Totals are sums of these
-rows, so no batch ever reads the texts of others. A batch has a name and is written in one
-commit under it; committing a name again changes nothing, so a failed job can simply be rerun.
+rows: a document's former count is taken back and its new one added. What these rows add up to
+per group is stored with them, so totals never read single documents, and no batch ever reads the
+texts of others. A batch has a name and is written in one commit under it; committing a name again
+changes nothing, so a failed job can simply be rerun.
 
 Null sources and languages are kept as groups of their own; null and empty texts have no
 tokens. Of several changes to a document in one batch, the last by ``seq`` counts, then the one
@@ -17,7 +18,7 @@ import os
 import time
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 import tiktoken
@@ -58,15 +59,20 @@ def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     return counted.withColumn("version", F.lit(version))
 
 
+#: Signed rows are stored in so many parts by document, so that a small batch reads few of them.
+PARTS = 64
+
+
 class TokenLedger:
-    """The signed rows of all batches in a folder that all executors share.
+    """The signed rows of all batches, and their sums, in a folder that all executors share.
 
-    A commit reads the counts of earlier batches for the documents it changes, never texts.
+    A commit reads the counts of earlier batches for the documents it changes, never texts. An
+    attempt counts once its sums are complete, which are written last.
     """
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
         self.spark, self.folder = spark, folder
-        self.schema = f"doc_id {id_type}, version string, source string, lang string, tokens bigint, sign int"
+        self.schema = f"doc_id {id_type}, version string, source string, lang string, tokens bigint, sign int, part int"
 
     def _committed(self) -> dict[str, str]:
         """The folder of each committed batch. A failed attempt leaves a folder that is ignored."""
@@ -77,14 +83,17 @@ class TokenLedger:
         if files.exists(path(self.folder)):
             for batch in files.listStatus(path(self.folder)):
                 tries = sorted(str(x.getPath()) for x in files.listStatus(batch.getPath()))
-                if whole := [x for x in tries if files.exists(path(f"{x}/_SUCCESS"))]:
+                if whole := [x for x in tries if files.exists(path(f"{x}/sums/_SUCCESS"))]:
                     done[batch.getPath().getName()] = whole[0]
         return done
 
     def rows(self) -> DataFrame:
         """All signed rows of committed batches."""
-        done = sorted(self._committed().values())
-        return self.spark.read.schema(self.schema).parquet(*done) if done else self.spark.createDataFrame([], self.schema)
+        return self._read("rows", self.schema)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        tables = [self.spark.read.schema(schema).parquet(f"{x}/{name}") for x in sorted(self._committed().values())]
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame([], schema)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Apply a batch of (doc_id, version, source, lang, tokens), with null tokens for a
@@ -95,22 +104,27 @@ class TokenLedger:
         order = Window.partitionBy("doc_id", "version").orderBy(seq.desc(), F.desc_nulls_last("tokens"), "source", "lang")
         new = changes.withColumn("place", F.row_number().over(order)).where("place = 1")
         new = stored(new.select("doc_id", "version", F.struct("source", "lang", "tokens").alias("new")))
-        held = self.rows().join(new, ["doc_id", "version"], "left_semi").groupBy("doc_id", "version", "source", "lang", "tokens").agg(F.sum("sign").alias("n")).where("n > 0")
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+        touched = [x.part for x in new.select(part.alias("part")).distinct().collect()]
+        held = self.rows().where(F.col("part").isin(touched)).join(new, ["doc_id", "version"], "left_semi").groupBy("doc_id", "version", "source", "lang", "tokens").agg(F.sum("sign").alias("n")).where("n > 0")
         old = held.select("doc_id", "version", F.struct("source", "lang", "tokens").alias("old"))
         both = new.join(old, ["doc_id", "version"], "left").where(~F.col("new").eqNullSafe(F.col("old")))
         back = F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign"))
         forth = F.struct(F.col("new").alias("row"), F.lit(1).alias("sign"))
         signed = both.select("doc_id", "version", F.explode(F.array(back, forth)).alias("x")).where("x.row.tokens IS NOT NULL")
-        signed = signed.select("doc_id", "version", "x.row.*", "x.sign")
-        signed.write.parquet(f"{self.folder}/{batch}/try-{time.time_ns():020}-{uuid.uuid4().hex}")
+        signed = signed.select("doc_id", "version", "x.row.*", "x.sign", part.alias("part"))
+        attempt = f"{self.folder}/{batch}/try-{time.time_ns():020}-{uuid.uuid4().hex}"
+        signed.repartition("part").write.partitionBy("part").parquet(f"{attempt}/rows")
+        sums = self.spark.read.schema(self.schema).parquet(f"{attempt}/rows").groupBy("source", "lang", "version").agg(
+            F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
+        )
+        sums.write.parquet(f"{attempt}/sums")
         return True
 
     def totals(self) -> DataFrame:
         """(source, lang, version, docs, tokens) of all documents held now."""
-        sums = self.rows().groupBy("source", "lang", "version").agg(
-            F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
-        )
-        return sums.where("docs <> 0")
+        sums = self._read("sums", "source string, lang string, version string, docs bigint, tokens bigint")
+        return sums.groupBy("source", "lang", "version").agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs <> 0")
 
 
 def withdrawals(ids: DataFrame, version: str) -> DataFrame:
@@ -120,13 +134,17 @@ def withdrawals(ids: DataFrame, version: str) -> DataFrame:
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Token totals of the documents after those labelled toxic were withdrawn.
+    """Token totals of all documents, and of those left once the ones labelled toxic are withdrawn.
 
     The vocabulary is by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ledger = TokenLedger(spark, f"{spark.sparkContext.getCheckpointDir()}/tokens-{uuid.uuid4().hex}")
     ledger.commit("arrived", count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary))
+    whole = stored(ledger.totals())
     toxic = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic = 1")
     ledger.commit("withdrawn", withdrawals(toxic, os.path.basename(vocabulary)))
-    return ledger.totals()
+    left = ledger.totals().select("source", "lang", "version", F.col("docs").alias("docs_left"), F.col("tokens").alias("tokens_left"))
+    group = F.struct("source", "lang", "version")  # structs compare nulls as equal
+    joined = whole.withColumn("group", group).join(left.select(group.alias("group"), "docs_left", "tokens_left"), "group", "left")
+    return joined.drop("group").fillna(0, ["docs_left", "tokens_left"])

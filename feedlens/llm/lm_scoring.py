@@ -7,7 +7,8 @@ these probabilities, so odd words and odd orders both cost.
 
 Word frequencies are counted over all documents. The network is trained where the data lies:
 every partition trains a copy on its own share of words, and the copies are averaged, weighted
-by the words they saw, before the next round. All sums grow with the corpus; the network doesn't.
+by the words they saw, before the next round. The word counts grow with the corpus; the network
+itself has a fixed size.
 
 Null and empty texts have no words and score 0. Repeated rows get equal scores, up to rounding.
 """
@@ -24,17 +25,18 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.texts import hashed_words
 
-#: Words are counted in so many buckets.
-BUCKETS = 1 << 16
+#: Words are counted in buckets: about one for so many bytes of text, as new words become rarer the
+#: more there is, and within these bounds. The upper one is set by a worker's memory.
+BYTES_PER_BUCKET = 1 << 10
+BUCKETS = (1 << 16, 1 << 23)
 #: Classes told apart as context and as prediction. Half are single frequent words.
 CONTEXT_CLASSES = 512
 CLASSES = 64
 WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
 
-#: One word in so many is trained on, each round others.
-SHARE = 8
-ROUNDS = 2
+#: Each round trains on one word in so many, and each on others, so that every word is trained on.
+ROUNDS = 4
 BATCH = 512
 RATE = 0.1
 
@@ -42,7 +44,7 @@ RATE = 0.1
 def classes(counts: np.ndarray, many: int) -> np.ndarray:
     """A class from 1 for each bucket: the most frequent ones alone, the rest by frequency."""
     order = np.argsort(-counts, kind="stable")
-    out = np.empty(len(counts), np.int64)
+    out = np.empty(len(counts), np.int32)
     alone = many // 2
     out[order[:alone]] = np.arange(1, alone + 1)
     mass = np.cumsum(counts[order[alone:]] + 1e-3)
@@ -67,7 +69,7 @@ class Network:
         seen = np.maximum(counts, 1).astype(float)
         within = np.log(seen / np.bincount(target, seen)[target])
         vectors = random.normal(0, 0.1, (len(OFFSETS), CONTEXT_CLASSES + 1, WIDTH))
-        return cls(classes(counts, CONTEXT_CLASSES), target, within, vectors.astype(np.float32), np.zeros((WIDTH + 1, CLASSES), np.float32))
+        return cls(classes(counts, CONTEXT_CLASSES), target, within.astype(np.float32), vectors.astype(np.float32), np.zeros((WIDTH + 1, CLASSES), np.float32))
 
     def weights(self) -> np.ndarray:
         return np.concatenate((self.vectors.ravel(), self.out.ravel()))
@@ -126,25 +128,32 @@ class Network:
         return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _words(column: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for row, hashes, bounds in hashed_words(column):
-        yield row, (hashes % np.uint64(BUCKETS)).astype(np.int64), bounds
+        yield row, (hashes % np.uint64(buckets)).astype(np.int64), bounds
+
+
+def bucket_count(size: int) -> int:
+    """The buckets for ``size`` bytes of text, a power of two."""
+    return min(max(1 << (size // BYTES_PER_BUCKET).bit_length(), BUCKETS[0]), BUCKETS[1])
 
 
 def word_counts(documents: DataFrame) -> np.ndarray:
     """How often the words of each bucket occur in all texts."""
+    buckets = bucket_count(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, words, _ in _words(batch.column(0)):
-                total += np.bincount(words, minlength=BUCKETS)
+            for _, words, _ in _words(batch.column(0), buckets):
+                some, many = np.unique(words, return_counts=True)
+                total[some] += many
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 
-    rows = documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(BUCKETS, np.int64)
-    out[rows.word] = rows.n
+    rows = documents.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(buckets, np.int64)
+    out[rows["word"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
@@ -161,8 +170,8 @@ def train_network(documents: DataFrame) -> Network:
             own.set_weights(start)
             memory, seen = [np.full(own.vectors.shape, 1e-6, np.float32), np.full(own.out.shape, 1e-6, np.float32)], 0
             for batch in batches:
-                for _, words, bounds in _words(batch.column(0)):
-                    some = np.arange(turn, len(words), SHARE)
+                for _, words, bounds in _words(batch.column(0), len(own.context)):
+                    some = np.arange(turn, len(words), ROUNDS)
                     own.train(own.around(words, bounds)[:, some], own.target[words[some]] - 1, memory)
                     seen += len(some)
             trained = own.weights()
@@ -174,9 +183,9 @@ def train_network(documents: DataFrame) -> Network:
                 )
 
         copies = documents.select("text").mapInArrow(run, "place long, value double, seen double")
-        mean = copies.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas()
+        mean = copies.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow()
         if len(mean):
-            network.set_weights(mean.sort_values("place").value.to_numpy())
+            network.set_weights(mean.sort_by("place")["value"].to_numpy())
     return network
 
 
@@ -186,7 +195,7 @@ def score_texts(documents: DataFrame, network: Network) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, words, bounds in _words(batch.column(1)):
+            for row, words, bounds in _words(batch.column(1), len(held.value.context)):
                 score, many = held.value.score(words, bounds), np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(many)), pa.array(many), pa.array(score), pa.array(score / np.maximum(many, 1))],

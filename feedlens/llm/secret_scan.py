@@ -50,12 +50,12 @@ ALLOWED = (
 _WEIGHT = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
-def dense_span(text: str, threshold: float) -> tuple[int, int] | None:
-    """From the first to the last window of ``text`` whose entropy reaches ``threshold``."""
+def dense_spans(text: str, threshold: float) -> list[tuple[int, int]]:
+    """The stretches of ``text`` covered by windows whose entropy reaches ``threshold``."""
     counts: Counter[str] = Counter(text[:WINDOW])
     load = sum(_WEIGHT[n] for n in counts.values())
     most = WINDOW * (math.log2(WINDOW) - threshold) + 1e-9
-    first = last = -1
+    spans: list[tuple[int, int]] = []
     for start in range(len(text) - WINDOW + 1):
         if start:
             gone, new = text[start - 1], text[start + WINDOW - 1]
@@ -64,8 +64,9 @@ def dense_span(text: str, threshold: float) -> tuple[int, int] | None:
             load += _WEIGHT[counts[new] + 1] - _WEIGHT[counts[new]]
             counts[new] += 1
         if load <= most:
-            first, last = (start if first < 0 else first), start
-    return None if first < 0 else (first, last + WINDOW)
+            first = spans.pop()[0] if spans and start <= spans[-1][1] else start
+            spans.append((first, start + WINDOW))
+    return spans
 
 
 def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, int]]:
@@ -75,8 +76,8 @@ def find_secrets(text: str, allowed: re.Pattern[str]) -> list[tuple[int, int, in
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
         kind = next((name for name, form in _CLASSES if form.fullmatch(m[0])), None)
-        if kind and (span := dense_span(m[0], THRESHOLDS[kind])) and not allowed.fullmatch(m[0]):
-            found.append((m.start() + span[0], 3, m.start() + span[1]))
+        if kind and not allowed.fullmatch(m[0]):
+            found += [(m.start() + start, 3, m.start() + end) for start, end in dense_spans(m[0], THRESHOLDS[kind])]
     return sorted(found)
 
 
@@ -112,7 +113,7 @@ def scan_secrets(
         scan, f"id {kind}, assign long, access long, hex long, entropy long, digest string, spans string"
     )
     names = [id_column, *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
-    return out.toDF(*names)
+    return out.toDF(*names).select(id_column, *(f"n_{k}" for k in KINDS[:3]), "base_sha256", "spans", f"n_{KINDS[3]}")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,9 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
     cur = cut.select(*g, basket_id, F.posexplode("fitems").alias("pos", "item"), "fitems") \
         .select(*g, basket_id, F.array("item").alias("itemset"),
                 F.slice("fitems", F.col("pos") + 2, F.size("fitems")).alias("rest")) \
-        .where(F.size("rest") > 0).checkpoint(eager=True)
+        .where(F.size("rest") > 0)
+    if max_size != 2:  # pairs are counted once and needn't be stored
+        cur = cur.checkpoint(eager=True)
 
     size = 1
     while max_size is None or size < max_size:
@@ -108,7 +110,7 @@ def mine_itemsets(baskets: DataFrame, groups: list[str], min_support: float | No
         if max_size is not None and size >= max_size:
             break
         cur = cand.where(F.size("rest") > 0) \
-            .join(counts.select(*g, "itemset"), [*g, "itemset"], "left_semi") \
+            .join(broadcast_if_small(counts.select(*g, "itemset")), [*g, "itemset"], "left_semi") \
             .checkpoint(eager=True)
         if cur.isEmpty():
             break
@@ -217,7 +219,7 @@ def mine_sliding_itemsets(baskets: DataFrame, window_us: int, slide_us: int,
             break
         results.append(fk.withColumnRenamed("itemset", "items"))
         cur = cand.where(F.size("rest") > 0) \
-            .join(to_panes(fk, ["itemset"]), [*own, "p", "itemset"], "left_semi").checkpoint(eager=True)
+            .join(broadcast_if_small(to_panes(fk, ["itemset"])), [*own, "p", "itemset"], "left_semi").checkpoint(eager=True)
         if cur.isEmpty():
             break
     out = results[0]

@@ -34,7 +34,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
 
     Nodes are all names on any link, self-links included; a self-link or repeated link
     adds no edge. Rank held by nodes without out-links is spread evenly over all nodes.
-    Power iteration runs until the L1 change of a round is below ``tol``.
+    Power iteration runs until the L1 change of a round is below ``tol``, or no longer falls
+    because only rounding is left.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -54,6 +55,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
                 F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).count() / n
+    before = float("inf")
     while True:
         flow = weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src") \
             .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("inflow"))
@@ -68,8 +70,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
                         .alias("dangling")).collect()[0]
         ranks = new.select("node", "has_out", "r")
         dangling = stats["dangling"]
-        if stats["change"] < tol:
+        if stats["change"] < tol or stats["change"] >= before:
             break
+        before = stats["change"]
     return ranks.select("node", F.col("r").alias("score"))
 
 

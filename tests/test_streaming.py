@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans import retweets, rules, words
 from feedlens.sources.tables import LINE_FEED_SCHEMA, POSTS_SCHEMA
-from feedlens.sources.streams import line_stream, post_stream
+from feedlens.sources.streams import line_stream, lines_of_texts, post_stream
 from feedlens.streaming import jobs
 
 BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -215,3 +215,58 @@ def test_accounts_merge_in_any_order_and_on_replay(spark, workdir):
         jobs.merge_accounts(spark, workdir, batch, min(batch_id, 1))
     row = jobs.read_accounts(spark, workdir).collect()
     assert [(r.user_id, r.screen_name, r.n_posts) for r in row] == [(7, "ana2", 3)]
+
+
+def test_live_counts_across_restarts_and_repeats(spark, workdir):
+    src, root = os.path.join(workdir, "posts"), os.path.join(workdir, "live")
+    _write(spark, [_post(1, 0, 1, "a", author="ana", repost_of="eva"), _post(2, 1, 1, "b", author="leo", repost_of="eva"),
+                   _post(9, 2, 1, "an original")], POSTS_SCHEMA, src)
+    got = jobs.live_distinct_reposters_stream(spark, src, root)
+    assert sorted(tuple(r) for r in got.collect()) == [("eva", 2, 2)]
+    # a pair and a delivery seen before, and one that comes days late
+    _write(spark, [_post(1, 0, 900, "a", author="ana", repost_of="eva"), _post(3, 5, 1, "c", author="ana", repost_of="eva"),
+                   _post(4, 0, 400_000, "d", author="ana", repost_of="mar"), _post(5, 6, 1, "e", author=None, repost_of="mar")], POSTS_SCHEMA, src)
+    got = jobs.live_distinct_reposters_stream(spark, src, root)
+    assert sorted(tuple(r) for r in got.collect()) == [("eva", 2, 3), ("mar", 1, 1)]
+
+
+def test_texts_without_numbers_count_equal_lines(spark, workdir):
+    src, root, schema = os.path.join(workdir, "texts"), os.path.join(workdir, "job"), "received_at timestamp, text string"
+    stream = lambda: lines_of_texts(spark.readStream.schema(schema).parquet(src))
+    _write(spark, [(BASE, "uno dos\nuno dos\r\n\rtres\n"), (BASE, ""), (BASE, None)], schema, src)
+    jobs.sliding_word_counts_stream(spark, stream(), root)
+    _write(spark, [(BASE, "uno dos\n\n")], schema, src)
+    got = jobs.sliding_word_counts_stream(spark, stream(), root).collect()
+    assert {r.word: r.n for r in got} == {"uno": 3, "dos": 3, "tres": 1, "": 2} and len(got) == 4
+
+
+def test_broken_json_is_set_aside(spark, workdir):
+    src, root = os.path.join(workdir, "json"), os.path.join(workdir, "board")
+    posts = [_post(1, 0, 1, "about #Spark", repost_of="eva"), _post(2, 5, 1, "spark and rain", author="leo", repost_of="eva"),
+             _post(3, 70, 1, "rain", author="leo", repost_of="mar")]
+    terms = spark.createDataFrame([("big", "Spark"), ("sky", "rain")], "term_set string, term string")
+    lines = [r[0] for r in spark.createDataFrame(posts, POSTS_SCHEMA).toJSON().map(lambda x: (x,)).collect()]
+    os.makedirs(src)
+    with open(os.path.join(src, "1.json"), "w") as file:  # the second line is cut off on purpose
+        file.write(f"{lines[0]}\n{lines[1][: len(lines[1]) // 2]}\n")
+    jobs.tracked_leaderboard_stream(spark, post_stream(spark, src), root, terms)
+    with open(os.path.join(src, "2.json"), "w") as file:
+        file.write(f"{lines[1]}\n{lines[2]}\n")
+    got = jobs.tracked_leaderboard_stream(spark, post_stream(spark, src), root, terms).collect()
+    found = sorted((r.term_set, r.window_end.minute, r.rank, r.retweeted, r.n_retweeters, [t.retweeter for t in r.top]) for r in got)
+    assert found == [("big", 1, 1, "eva", 2, ["ana", "leo"]), ("sky", 1, 1, "eva", 1, ["leo"]),
+                     ("sky", 2, 1, "eva", 1, ["leo"]), ("sky", 2, 2, "mar", 1, ["leo"])]
+    broken = spark.read.parquet(os.path.join(root, "broken")).collect()
+    assert [r.broken for r in broken] == [lines[1][: len(lines[1]) // 2]]
+
+
+def test_tracked_rules_continue_after_a_restart(spark, workdir):
+    src, root = os.path.join(workdir, "posts"), os.path.join(workdir, "rules")
+    stop = spark.createDataFrame([("es", "una")], "list string, word string")
+    terms = spark.createDataFrame([("sky", "lluvia"), ("big", "spark")], "term_set string, term string")
+    _write(spark, [_post(k, k, 1, "lluvia fuerte", author=f"user{k}") for k in range(2)], POSTS_SCHEMA, src)
+    assert jobs.tracked_windowed_rules_stream(spark, src, root, stop, terms).count() == 0  # two posts are too few
+    _write(spark, [_post(5, 9, 1, "Lluvia fuerte hoy", author="eva"), _post(6, 200, 1, "spark")], POSTS_SCHEMA, src)
+    got = jobs.tracked_windowed_rules_stream(spark, src, root, stop, terms).collect()
+    assert {(r.term_set, r.window_end.minute, *r.antecedent, r.consequent, r.confidence) for r in got} == {
+        ("sky", 1, "fuerte", "lluvia", 1.0), ("sky", 1, "lluvia", "fuerte", 1.0)}

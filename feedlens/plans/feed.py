@@ -402,7 +402,7 @@ def popular_hashtags(spark: SparkSession, data_dir: str, window: str = "60 minut
                          F.col("rank").cast("int"), "hashtag", "n_posts")
 
 
-_LINK = r"(?i)https?://[^ \u00A0\t\r\n]*"
+LINK = r"(?i)https?://[^ \u00A0\t\r\n]*"
 _TAG = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]++)"
 
 
@@ -412,7 +412,7 @@ def hashtag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     A post counts once per hashtag. Hashtags inside links don't count, nor does one that a
     repost cuts off. Hourly counts are small, so only they are joined and ranked.
     """
-    text = F.regexp_replace("text", _LINK, " ")
+    text = F.regexp_replace("text", LINK, " ")
     whole = F.regexp_extract_all(text, F.lit(_TAG + "(?!\u2026)"), F.lit(1))
     tags = F.when(F.col("is_repost"), whole).otherwise(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)))
     used = _texts(spark, data_dir).where(F.col("ts").isNotNull()).select(

@@ -236,8 +236,8 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     members = stored(prefixes.join(shared, "prefix"))
     sets = stored(_shingle_sets(documents, members.select("id").distinct()))
 
-    # a large prefix is cut into portions that keep equal continuations together
-    portion = Window.partitionBy("prefix", F.pmod(F.xxhash64("tail"), F.ceil(F.col("many") / PORTION))).orderBy("tail", "id")
+    # a large prefix is cut into portions by id, each a sorted trie of its own
+    portion = Window.partitionBy("prefix", F.pmod(F.xxhash64("id"), F.ceil(F.col("many") / PORTION))).orderBy("tail", "id")
     met = F.array("first", F.lag("id", 1).over(portion), F.lag("id", 2).over(portion))
     meetings = members.select("id", met.alias("met")).select("id", F.explode("met").alias("other_id"))
     meetings = meetings.where("id <> other_id").distinct()

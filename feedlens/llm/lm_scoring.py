@@ -36,7 +36,7 @@ WIDTH = 32
 OFFSETS = (-2, -1, 1, 2)
 
 #: Each round trains on one word in so many, and each on others, so that every word is trained on.
-ROUNDS = 4
+ROUNDS = 2
 BATCH = 512
 RATE = 0.1
 
@@ -79,12 +79,12 @@ class Network:
         self.vectors = flat[: self.vectors.size].reshape(self.vectors.shape).copy()
         self.out = flat[self.vectors.size :].reshape(self.out.shape).copy()
 
-    def around(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """[offset, word]: the context class at each offset, 0 beyond the text's ends."""
+    def around(self, words: np.ndarray, bounds: np.ndarray, some: slice = slice(None)) -> np.ndarray:
+        """[offset, word]: the context class at each offset of some words, 0 beyond the text's ends."""
         known = np.concatenate(([0, 0], self.context[words], [0, 0]))
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         text = np.concatenate(([-1, -1], text, [-1, -1]))
-        at = np.arange(2, len(words) + 2)
+        at = np.arange(2, len(words) + 2)[some]
         return np.stack([np.where(text[at + k] == text[at], known[at + k], 0) for k in OFFSETS])
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +171,10 @@ def train_network(documents: DataFrame) -> Network:
             memory, seen = [np.full(own.vectors.shape, 1e-6, np.float32), np.full(own.out.shape, 1e-6, np.float32)], 0
             for batch in batches:
                 for _, words, bounds in _words(batch.column(0), len(own.context)):
-                    some = np.arange(turn, len(words), ROUNDS)
-                    own.train(own.around(words, bounds)[:, some], own.target[words[some]] - 1, memory)
-                    seen += len(some)
+                    some = slice(turn, None, ROUNDS)
+                    target = own.target[words[some]] - 1
+                    own.train(own.around(words, bounds, some), target, memory)
+                    seen += len(target)
             trained = own.weights()
             own.set_weights(start)  # the next task of this process starts from the same copy
             if seen:

@@ -270,3 +270,16 @@ def test_tracked_rules_continue_after_a_restart(spark, workdir):
     got = jobs.tracked_windowed_rules_stream(spark, src, root, stop, terms).collect()
     assert {(r.term_set, r.window_end.minute, *r.antecedent, r.consequent, r.confidence) for r in got} == {
         ("sky", 1, "fuerte", "lluvia", 1.0), ("sky", 1, "lluvia", "fuerte", 1.0)}
+
+
+def test_sessions_merge_across_batches_and_close_once(spark, workdir):
+    src, root = os.path.join(workdir, "posts"), os.path.join(workdir, "sessions")
+    minutes = lambda got: sorted(((r.started - BASE.replace(tzinfo=None)).seconds // 60, (r.ended - BASE.replace(tzinfo=None)).seconds // 60, r.n_posts, r.n_reposts) for r in got.collect())
+    _write(spark, [_post(1, 0, 1, "a"), _post(2, 40 * 60, 1, "b", repost_of="eva")], POSTS_SCHEMA, src)
+    assert minutes(jobs.posting_sessions_stream(spark, src, root)) == [(0, 0, 1, 0), (40, 40, 1, 1)]
+    # a post that comes late extends a session, and one exactly half an hour after it starts anew
+    _write(spark, [_post(3, 33 * 60, 8 * 60, "c"), _post(4, 20 * 60, 3600, "too late"), _post(5, 70 * 60, 1, "d")], POSTS_SCHEMA, src)
+    assert minutes(jobs.posting_sessions_stream(spark, src, root)) == [(0, 0, 1, 0), (33, 40, 2, 1), (70, 70, 1, 0)]
+    _write(spark, [_post(6, 200 * 60, 1, "e")], POSTS_SCHEMA, src)
+    assert minutes(jobs.posting_sessions_stream(spark, src, root)) == [(0, 0, 1, 0), (33, 40, 2, 1), (70, 70, 1, 0), (200, 200, 1, 0)]
+    assert spark.read.parquet(os.path.join(root, "sessions")).count() == 3

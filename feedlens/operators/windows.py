@@ -3,7 +3,8 @@
 ``F.window`` with a slide copies every input row into each of the W/S windows holding it
 (an ``Expand`` of 60x for an hour sliding by the minute) before aggregating. Here rows are
 first aggregated per *pane* (a slot of length gcd(W, S)), which is a map-side-combined
-hash aggregate, and only the much smaller pane aggregates fan out to the window ends.
+hash aggregate. Running sums over the panes change at few window ends, and only after the
+last shuffle are they spread to all ends.
 
 Time values are epoch microseconds (BIGINT); a window ending at ``e`` covers
 ``[e - W, e)`` and window ends are multiples of the slide S.
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.time import slot_end_us
 
+#: Window ends written together where keys stay at 0.
+ENDS_TOGETHER = 8192
+
 
 def pane_length(window_us: int, slide_us: int) -> int:
     return gcd(window_us, slide_us)
@@ -64,23 +68,52 @@ def window_ends_of_ts(ts: str, window_us: int, slide_us: int) -> Column:
     return F.sequence(first, first + F.lit(window_us - slide_us), F.lit(slide_us))
 
 
+def _spread(steps: DataFrame, slide_us: int, lo_us: int | None, hi_us: int | None, end_col: str) -> DataFrame:
+    """One row per window end for each row of ``steps``, which holds from end ``e`` to before ``next_e``."""
+    if lo_us is not None:
+        steps = steps.withColumn("e", F.greatest("e", F.lit(lo_us)))
+    if hi_us is not None:
+        steps = steps.withColumn("next_e", F.least("next_e", F.lit(hi_us + slide_us)))
+    values = [c for c in steps.columns if c not in ("e", "next_e")]
+    return steps.where(F.col("e") < F.col("next_e")).select(
+        *values, F.explode(F.sequence("e", F.col("next_e") - F.lit(slide_us), F.lit(slide_us))).alias(end_col))
+
+
 def sliding_sums(panes: DataFrame, keys: list[str], sums: list[str], window_us: int,
                  slide_us: int, pane_col: str = "pane_end", lo_us: int | None = None,
-                 hi_us: int | None = None, end_col: str = "window_end_us") -> DataFrame:
+                 hi_us: int | None = None, end_col: str = "window_end_us",
+                 keep_expired: bool = False) -> DataFrame:
     """Sum per-pane values into every sliding window that contains the pane.
 
-    ``panes`` holds one row per key and pane with additive columns ``sums``. Windows whose
-    end lies outside ``[lo_us, hi_us]`` are dropped (before the shuffle).
+    ``panes`` holds one row per key and pane with additive integer columns ``sums``. Windows whose
+    end lies outside ``[lo_us, hi_us]`` are dropped. With ``keep_expired`` a key stays at 0 in
+    the windows up to ``hi_us`` that no longer hold it.
+
+    A pane adds its values at the first window end that holds it and takes them back after the
+    last, so two rows a pane are shuffled however many windows overlap. Running sums per key
+    give the values, which are spread to the window ends last of all.
     """
-    exploded = panes.select(
-        *keys, *sums,
-        F.explode(window_ends_of_pane(F.col(pane_col), window_us, slide_us)).alias(end_col))
-    if lo_us is not None:
-        exploded = exploded.where(F.col(end_col) >= F.lit(lo_us))
-    if hi_us is not None:
-        exploded = exploded.where(F.col(end_col) <= F.lit(hi_us))
-    return exploded.groupBy(end_col, *keys).agg(
-        *[F.sum(c).cast("long").alias(c) for c in sums])
+    first = at_or_above(F.col(pane_col), slide_us)
+    after = floor_to(F.col(pane_col) + F.lit(window_us - pane_length(window_us, slide_us)), slide_us) + F.lit(slide_us)
+    changes = panes.select(*keys, F.explode(F.array(
+        F.struct(first.alias("e"), F.lit(1).alias("_panes"), *[F.col(c).cast("long").alias(c) for c in sums]),
+        F.struct(after.alias("e"), F.lit(-1).alias("_panes"), *[(-F.col(c).cast("long")).alias(c) for c in sums]))).alias("_x")) \
+        .select(*keys, "_x.*")
+    by_end = Window.partitionBy(*keys).orderBy("e")  # rows of the same end are summed together
+    following = F.lead("e").over(by_end)
+    if keep_expired:
+        following = F.coalesce(following, F.lit(hi_us + slide_us))
+    steps = changes.select(*keys, "e", following.alias("next_e"), *[F.sum(c).over(by_end).alias(c) for c in ["_panes", *sums]]) \
+        .where(F.col("next_e") > F.col("e"))
+    if not keep_expired:
+        return _spread(steps.where("_panes > 0").drop("_panes"), slide_us, lo_us, hi_us, end_col).select(end_col, *keys, *sums)
+    # a key may stay at 0 for very many ends: written some ends at a time, their times take little room
+    span = slide_us * ENDS_TOGETHER
+    block = F.explode(F.sequence(floor_to(F.col("e"), span), F.col("next_e") - F.lit(1), F.lit(span))).alias("_block")
+    cut = steps.select(*keys, *sums, "e", "next_e", block).select(
+        *keys, *sums, F.greatest("e", "_block").alias("e"), F.least("next_e", F.col("_block") + F.lit(span)).alias("next_e"), "_block")
+    cut = cut.sortWithinPartitions("_block", *keys, "e").drop("_block")
+    return _spread(cut, slide_us, lo_us, hi_us, end_col).select(end_col, *keys, *sums)
 
 
 def expired_zeros(occupied: DataFrame, keys: list[str], window_us: int, slide_us: int,
@@ -121,39 +154,31 @@ def time_bounds(df: DataFrame, ts: str, slide_us: int) -> tuple[int, int] | None
 def distinct_in_windows(occupied: DataFrame, keys: list[str], member: str, window_us: int,
                         slide_us: int, pane_col: str = "pane_end", lo_us: int | None = None,
                         hi_us: int | None = None, end_col: str = "window_end_us",
-                        out_col: str = "n_distinct") -> DataFrame:
+                        out_col: str = "n_distinct", sums: tuple[str, ...] = ()) -> DataFrame:
     """Per window end and key: the number of distinct ``member`` values with data in the
-    window, without copying each (member, pane) into every window holding it.
+    window, without copying each (member, pane) into every window holding it, and the sums of
+    the columns ``sums``.
 
     A member is live in the windows ending in [first end of a pane, last end of a pane].
-    Consecutive live ranges of a (key, member) are merged into runs (ordered by pane, at
-    most one row per pane of the span), each run adds +1 at its first end and -1 after
-    its last, and a running sum per key over those deltas (at most two rows per window
-    end) gives the count; only the (end, key) cells with a positive count are produced.
+    Where live ranges of a (key, member) follow each other without a gap, only the first
+    adds +1 and only the last takes it back. A running sum per key over those changes (at most
+    one row per window end) gives the count; only the (end, key) cells with a positive
+    count are produced.
     """
-    g = pane_length(window_us, slide_us)
-    occ = occupied.select(*keys, member, pane_col).distinct()
     first = at_or_above(F.col(pane_col), slide_us)
-    last = floor_to(F.col(pane_col) + F.lit(window_us - g), slide_us)
-    wm = Window.partitionBy(*keys, member).orderBy(pane_col)
-    live = occ.select(*keys, member, pane_col, first.alias("a"), last.alias("b"))
-    live = live.withColumn("_new", F.when(
-        F.lag("b").over(wm).isNull() | (F.col("a") > F.lag("b").over(wm) + F.lit(slide_us)), 1)
-        .otherwise(0))
-    live = live.withColumn("_run", F.sum("_new").over(wm.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = live.groupBy(*keys, member, "_run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
-    deltas = runs.select(*keys, F.col("a").alias("e"), F.lit(1).alias("d")).unionByName(
-        runs.select(*keys, (F.col("b") + F.lit(slide_us)).alias("e"), F.lit(-1).alias("d")))
-    per_end = deltas.groupBy(*keys, "e").agg(F.sum("d").alias("d"))
+    after = floor_to(F.col(pane_col) + F.lit(window_us - pane_length(window_us, slide_us)), slide_us) + F.lit(slide_us)
+    # all panes of a member come to one place, once for the grouping and the order
+    live = occupied.select(*keys, member, *sums, first.alias("a"), after.alias("b")).repartition(*keys, member) \
+        .groupBy(*keys, member, "a", "b").agg(F.count("*").alias("_rows"), *[F.sum(c).alias(c) for c in sums])
+    wm = Window.partitionBy(*keys, member).orderBy("a", "b")
+    begins = F.coalesce(F.col("a") > F.lag("b").over(wm), F.lit(True)).cast("int")
+    stops = F.coalesce(F.lead("a").over(wm) > F.col("b"), F.lit(True)).cast("int")
+    changes = live.select(*keys, *sums, "a", "b", begins.alias("begins"), stops.alias("stops")).select(*keys, F.explode(F.array(
+        F.struct(F.col("a").alias("e"), F.col("begins").alias("d"), *[F.col(c).cast("long").alias(c) for c in sums]),
+        F.struct(F.col("b").alias("e"), (-F.col("stops")).alias("d"), *[(-F.col(c).cast("long")).alias(c) for c in sums]))).alias("_x")) \
+        .select(*keys, "_x.*")
+    per_end = changes.groupBy(*keys, "e").agg(*[F.sum(c).alias(c) for c in ["d", *sums]])
     wk = Window.partitionBy(*keys).orderBy("e")
-    steps = per_end.select(*keys, "e",
-                           F.sum("d").over(wk.rowsBetween(Window.unboundedPreceding, 0)).alias("v"),
-                           F.lead("e").over(wk).alias("next_e")).where(F.col("v") > 0)
-    if lo_us is not None:
-        steps = steps.withColumn("e", F.greatest("e", F.lit(lo_us)))
-    if hi_us is not None:
-        steps = steps.withColumn("next_e", F.least("next_e", F.lit(hi_us + slide_us)))
-    steps = steps.where(F.col("e") < F.col("next_e"))
-    return steps.select(*keys, F.explode(F.sequence("e", F.col("next_e") - F.lit(slide_us),
-                                                    F.lit(slide_us))).alias(end_col),
-                        F.col("v").cast("long").alias(out_col))
+    steps = per_end.select(*keys, "e", F.lead("e").over(wk).alias("next_e"), F.sum("d").over(wk).alias(out_col),
+                           *[F.sum(c).over(wk).alias(c) for c in sums]).where(F.col(out_col) > 0)
+    return _spread(steps, slide_us, lo_us, hi_us, end_col).select(*keys, end_col, out_col, *sums)

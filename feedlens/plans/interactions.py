@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.time import duration_us, to_ts
 from feedlens.operators.posts import AUTHOR, RETWEETED_AUTHOR, unique_posts
 from feedlens.operators.topk import top_k
-from feedlens.operators.windows import add_pane, distinct_in_windows, sliding_sums, time_bounds
+from feedlens.operators.windows import add_pane, distinct_in_windows, time_bounds
 from feedlens.session import written
 from feedlens.sources.tables import read_post_entities, read_posts
 
@@ -65,14 +65,10 @@ def popular_links(spark: SparkSession, data_dir: str, window: str = "60 minutes"
     w, s = duration_us(window), duration_us(slide)
     shares = written(shared_pages(read_posts(spark, data_dir), read_post_entities(spark, data_dir)))
     low, high = time_bounds(shares, "ts", s) or (None, None)
-    panes = written(add_pane(shares, "ts", w, s).groupBy("page", "account", "pane_end").agg(F.count("*").alias("n_posts")))
-    accounts = distinct_in_windows(panes, ["page"], "account", w, s, lo_us=low, hi_us=high, out_col="n_accounts")
-    # only pages among the first k need their posts counted
-    ranked = top_k(accounts, ["window_end_us"], [F.desc("n_accounts"), F.asc("page")], k)
-    per_pane = panes.groupBy("page", "pane_end").agg(F.sum("n_posts").alias("n_posts"))
-    posts = sliding_sums(per_pane, ["page"], ["n_posts"], w, s, lo_us=low, hi_us=high)
-    return ranked.join(posts, ["window_end_us", "page"]).select(
-        to_ts(F.col("window_end_us")).alias("window_end"), F.col("rank").cast("int"), "page", "n_accounts", "n_posts")
+    panes = add_pane(shares, "ts", w, s).groupBy("page", "account", "pane_end").agg(F.count("*").alias("n_posts"))
+    counts = distinct_in_windows(panes, ["page"], "account", w, s, lo_us=low, hi_us=high, out_col="n_accounts", sums=("n_posts",))
+    ranked = top_k(counts, ["window_end_us"], [F.desc("n_accounts"), F.asc("page")], k)
+    return ranked.select(to_ts(F.col("window_end_us")).alias("window_end"), F.col("rank").cast("int"), "page", "n_accounts", "n_posts")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views) stating what the jobs return with

@@ -25,6 +25,7 @@ from feedlens.operators.topk import global_rank, top_k
 from feedlens.operators.windows import (
     add_pane, distinct_in_windows, expired_zeros, pane_length, sliding_sums, time_bounds,
 )
+from feedlens.session import written
 from feedlens.sources.tables import read_posts, read_track_terms
 
 HOUR, MINUTE = "60 minutes", "1 minute"
@@ -61,8 +62,9 @@ def sliding_edge_counts(spark: SparkSession, data_dir: str, window: str = HOUR,
                         slide: str = MINUTE) -> DataFrame:
     """Reposts per (reposter, author) pair in every sliding window holding the pair."""
     w, s = duration_us(window), duration_us(slide)
-    live = sliding_sums(edge_panes(repost_edges(read_posts(spark, data_dir)), w, s), EDGE,
-                        ["n"], w, s)
+    # few reposts share a pair, so each is shuffled to its pair once and counted there
+    edges = repost_edges(read_posts(spark, data_dir)).select(*EDGE, "ts").repartition(*EDGE)
+    live = sliding_sums(edge_panes(edges, w, s), EDGE, ["n"], w, s)
     return live.select(to_ts(F.col("window_end_us")).alias("window_end"), *EDGE, "n")
 
 

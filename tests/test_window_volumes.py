@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import redirect_stdout
 from io import StringIO
 
-from feedlens.plans import interactions
+from feedlens.plans import interactions, retweets
 
 
 def plan_of(df) -> str:
@@ -23,3 +23,7 @@ def assert_spread_last(df) -> None:
 def test_pages_are_counted_without_a_join_of_windows(spark, sf_small):
     plan = plan_of(interactions.popular_links(spark, sf_small))
     assert "Join" not in plan
+
+
+def test_edge_counts_spread_last(spark, sf_small):
+    assert_spread_last(retweets.sliding_edge_counts(spark, sf_small))

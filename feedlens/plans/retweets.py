@@ -89,10 +89,19 @@ def sliding_edge_counts_expired(spark: SparkSession, data_dir: str, window: str
 
 def heaviest_edges_per_window(spark: SparkSession, data_dir: str, window: str = HOUR,
                               slide: str = MINUTE, k: int = 10) -> DataFrame:
-    """The k pairs with the most reposts in each sliding window."""
-    counts = sliding_edge_counts(spark, data_dir, window, slide)
-    ranked = top_k(counts, ["window_end"], [F.desc("n"), F.asc("retweeted"), F.asc("retweeter")], k)
-    return ranked.select("window_end", F.col("rank").cast("int"), "retweeter", "retweeted", "n")
+    """The k pairs with the most reposts in each sliding window.
+
+    How many pairs have which count tells the least count among the first k of a window, so
+    that only pairs with as many are sorted."""
+    w, s = duration_us(window), duration_us(slide)
+    edges = repost_edges(read_posts(spark, data_dir)).select(*EDGE, "ts").repartition(*EDGE)
+    counts = sliding_sums(written(edge_panes(edges, w, s)), EDGE, ["n"], w, s)
+    at_least = F.sum("n_pairs").over(Window.partitionBy("window_end_us").orderBy(F.desc("n")))
+    least = counts.groupBy("window_end_us", "n").agg(F.count("*").alias("n_pairs")).withColumn("n_pairs", at_least) \
+        .where(F.col("n_pairs") >= k).groupBy("window_end_us").agg(F.max("n").alias("least"))
+    leading = counts.join(broadcast_if_small(written(least)), "window_end_us", "left").where("least IS NULL OR n >= least")
+    ranked = top_k(leading, ["window_end_us"], [F.desc("n"), F.asc("retweeted"), F.asc("retweeter")], k)
+    return ranked.select(to_ts(F.col("window_end_us")).alias("window_end"), F.col("rank").cast("int"), "retweeter", "retweeted", "n")
 
 
 def retweeted_in_degree_windows(spark: SparkSession, data_dir: str, window: str = HOUR,

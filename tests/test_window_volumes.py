@@ -27,3 +27,8 @@ def test_pages_are_counted_without_a_join_of_windows(spark, sf_small):
 
 def test_edge_counts_spread_last(spark, sf_small):
     assert_spread_last(retweets.sliding_edge_counts(spark, sf_small))
+
+
+def test_only_leading_pairs_are_sorted(spark, sf_small):
+    plan = plan_of(retweets.heaviest_edges_per_window(spark, sf_small))
+    assert "least" in plan[plan.index("Window"):]

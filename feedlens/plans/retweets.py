@@ -108,17 +108,12 @@ def retweeted_in_degree_windows(spark: SparkSession, data_dir: str, window: str
                                 slide: str = MINUTE) -> DataFrame:
     """Per sliding window and author: distinct reposters and reposts received.
 
-    Reposts are pane counts per author summed into windows; distinct reposters come from
-    the run/delta sweep, so no (pair, window) row is ever materialised."""
+    Both come from one sweep over the panes of each pair, so no (pair, window) row is ever
+    materialised."""
     w, s = duration_us(window), duration_us(slide)
-    panes = edge_panes(repost_edges(read_posts(spark, data_dir)), w, s).checkpoint(eager=True)
-    per_author = panes.groupBy("retweeted", "pane_end").agg(F.sum("n").alias("n"))
-    reposts = sliding_sums(per_author, ["retweeted"], ["n"], w, s)
-    distinct = distinct_in_windows(panes, ["retweeted"], "retweeter", w, s,
-                                   out_col="n_retweeters")
-    return reposts.join(distinct, ["window_end_us", "retweeted"]).select(
-        to_ts(F.col("window_end_us")).alias("window_end"), "retweeted", "n_retweeters",
-        F.col("n").alias("n_reposts"))
+    edges = repost_edges(read_posts(spark, data_dir)).select(*EDGE, "ts").repartition("retweeted", "retweeter")
+    counts = distinct_in_windows(edge_panes(edges, w, s), ["retweeted"], "retweeter", w, s, out_col="n_retweeters", sums=("n",))
+    return counts.select(to_ts(F.col("window_end_us")).alias("window_end"), "retweeted", "n_retweeters", F.col("n").alias("n_reposts"))
 
 
 # ---------------------------------------------------------------------- leaderboards

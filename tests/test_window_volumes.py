@@ -32,3 +32,7 @@ def test_edge_counts_spread_last(spark, sf_small):
 def test_only_leading_pairs_are_sorted(spark, sf_small):
     plan = plan_of(retweets.heaviest_edges_per_window(spark, sf_small))
     assert "least" in plan[plan.index("Window"):]
+
+
+def test_in_degrees_spread_last(spark, sf_small):
+    assert_spread_last(retweets.retweeted_in_degree_windows(spark, sf_small))

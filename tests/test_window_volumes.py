@@ -36,3 +36,7 @@ def test_only_leading_pairs_are_sorted(spark, sf_small):
 
 def test_in_degrees_spread_last(spark, sf_small):
     assert_spread_last(retweets.retweeted_in_degree_windows(spark, sf_small))
+
+
+def test_expired_edge_counts_spread_last(spark, sf_small):
+    assert_spread_last(retweets.sliding_edge_counts_expired(spark, sf_small))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import redirect_stdout
 from io import StringIO
 
-from feedlens.plans import interactions, retweets
+from feedlens.plans import interactions, retweets, words
 
 
 def plan_of(df) -> str:
@@ -40,3 +40,7 @@ def test_in_degrees_spread_last(spark, sf_small):
 
 def test_expired_edge_counts_spread_last(spark, sf_small):
     assert_spread_last(retweets.sliding_edge_counts_expired(spark, sf_small))
+
+
+def test_expired_word_counts_spread_last(spark, sf_small):
+    assert_spread_last(words.sliding_word_counts(spark, sf_small))

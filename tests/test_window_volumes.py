@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 from feedlens.plans import interactions, retweets, words
+from feedlens.streaming.runner import write_batch
 
 
 def plan_of(df) -> str:
@@ -44,3 +45,10 @@ def test_expired_edge_counts_spread_last(spark, sf_small):
 
 def test_expired_word_counts_spread_last(spark, sf_small):
     assert_spread_last(words.sliding_word_counts(spark, sf_small))
+
+
+def test_a_batch_writes_one_file_per_partition(spark, workdir):
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id", "id % 3 AS hour")
+    write_batch(rows, f"{workdir}/t", 0, partition_by=("hour",))
+    written = spark.read.parquet(f"{workdir}/t")
+    assert written.count() == 3000 and len(written.inputFiles()) == 3

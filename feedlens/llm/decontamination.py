@@ -1,7 +1,7 @@
 """Find documents that contain passages of a benchmark, also reworded ones.
 
 Passages are compared in a latent semantic space. Words are weighted by inverse document
-frequency over all passages of the corpus; a randomised singular value decomposition of the
+frequency over all passages of the corpus; a randomised singular value decomposition of all these
 weighted passages, computed across the cluster, gives the space. Long items are cut into passages,
 and each space holds no more of them than it has dimensions, so none fades beside the others.
 Windows of each document whose cosine with such a passage is high are candidates. A candidate counts if the longest common
@@ -28,7 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.stored import stored
 from feedlens.llm.texts import hashed_words
 
 #: Words of a passage, and the distance between the windows searched.
@@ -44,11 +43,9 @@ LEAST_TERMS = 3
 #: So many words in a row make a passage a candidate, whatever they are.
 RUN = 5
 
-#: Passages of items in one latent space, its dimensions, and the documents drawn to fit it
-#: along with the items.
+#: Passages of items in one latent space, and its dimensions.
 SPACE_PASSAGES = 256
 RANK = 320
-SAMPLE = 5000
 
 MIN_COSINE = 0.4
 COPIED = 0.7
@@ -231,67 +228,73 @@ def _weighted_rows(hashes: np.ndarray, bounds: np.ndarray, weight: np.ndarray, p
     return passage[known], place[terms[known]], weight[terms[known]] / length[passage[known]]
 
 
-def _spread(passage: np.ndarray, term: np.ndarray, value: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    """A'A times ``probe`` for the sparse matrix A of passages."""
+def _add_spread(out: np.ndarray, passage: np.ndarray, term: np.ndarray, value: np.ndarray, probe: np.ndarray) -> None:
+    """Add A'A times ``probe`` to ``out`` for the sparse matrix A of passages."""
+    if not len(passage):
+        return
+    edges = np.searchsorted(passage, np.arange(0, passage[-1] + PASSAGE + 1, PASSAGE))
+    for start, end in zip(edges[:-1], edges[1:], strict=True):  # few passages have few words, so these parts are dense
+        if start < end:
+            words, column = np.unique(term[start:end], return_inverse=True)
+            part = np.zeros((PASSAGE, len(words)), np.float32)
+            np.add.at(part, (passage[start:end] % PASSAGE, column), value[start:end])
+            out[words] += part.T @ (part @ probe[words])
+
+
+def corpus_spread(documents: DataFrame, weight: np.ndarray, place: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """A'A times ``probe``, where A has a row for each passage of the documents."""
+    held = documents.sparkSession.sparkContext.broadcast((weight, place, probe))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, place, probe = held.value
+        out = np.zeros_like(probe)
+        for batch in batches:
+            for _, hashes, bounds in hashed_words(batch.column(0)):
+                _add_spread(out, *_weighted_rows(hashes, bounds, weight, place), probe)
+        some = np.flatnonzero(out.any(1))
+        parts = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * out.shape[1]), pa.array(out[some].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(some), parts], ["term", "part"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"term": group.term[:1], "part": [np.sum(np.stack(group.part), 0)]})
+
+    parts = documents.select("text").mapInArrow(run, "term long, part array<float>")
+    parts = parts.groupBy("term").applyInPandas(add, "term long, part array<float>").toArrow()
     out = np.zeros(probe.shape)
-    change = np.append(np.flatnonzero(np.diff(passage, prepend=-1)), len(passage))
-    for k in range(0, len(change) - 1, 64):  # some passages at a time, as each word takes a row of the probe
-        edges = change[k : k + 65]
-        here = slice(edges[0], edges[-1])
-        rows = np.add.reduceat(probe[term[here]] * value[here, None], edges[:-1] - edges[0], axis=0)
-        np.add.at(out, term[here], np.repeat(rows, np.diff(edges), axis=0) * value[here, None])
+    if len(parts):
+        out[parts["term"].to_numpy()] = parts["part"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
     return out
 
 
-def fit_space(sample: DataFrame, weight: np.ndarray, owner: np.ndarray, passages: list[np.ndarray]) -> LatentSpace:
-    """Fit a space to passages of items (buckets of words) and to those of sampled documents.
+def fit_space(documents: DataFrame, total: int, weight: np.ndarray, owner: np.ndarray, passages: list[np.ndarray]) -> LatentSpace:
+    """Fit a space to passages of items (buckets of words) and to all ``total`` passages of the documents.
 
-    The sample's passages together weigh as much as one item, so that the leading dimensions
+    Those of the documents together weigh as much as one item, so that the leading dimensions
     tell the items apart.
     """
-    context = sample.sparkSession.sparkContext
     passage, words = np.repeat(np.arange(len(passages)), [len(x) for x in passages]), np.concatenate(passages)
     terms = np.unique(words)
     place = np.full(BUCKETS, -1, np.int32)
     place[terms] = np.arange(len(terms))
-    shape = (len(terms), min(RANK, len(terms)))
     length = np.sqrt(np.bincount(passage, weight[words] ** 2, minlength=len(passages)))
     term, value = place[words], weight[words] / np.maximum(length[passage], 1e-9)
-    held = context.broadcast((weight, place))
-
-    def multiply(probe: np.ndarray) -> np.ndarray:
-        sent = context.broadcast(probe)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sent.value.shape)
-            for batch in batches:
-                for _, hashes, bounds in hashed_words(batch.column(0)):
-                    total += _spread(*_weighted_rows(hashes, bounds, *held.value), sent.value)
-            some = np.flatnonzero(total.any(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some), pa.array(list(total[some].astype(np.float32)), pa.list_(pa.float32()))], ["term", "part"]
-            )
-
-        def add(group: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"term": group.term[:1], "part": [np.sum(np.stack(group.part), 0)]})
-
-        parts = sample.mapInArrow(run, "term long, part array<float>").groupBy("term").applyInPandas(add, "term long, part array<float>").toArrow()
-        out = np.zeros(shape)
-        if len(parts):
-            out[parts["term"].to_numpy()] = parts["part"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
-        return out / (SAMPLE * 20) + _spread(passage, term, value, probe)
-
-    basis = np.random.default_rng(5).standard_normal(shape)
-    for _ in range(2):  # one pass to find the range, one to sharpen it
-        basis, _ = np.linalg.qr(multiply(basis))
-    vectors = np.zeros((len(passages), shape[1]))
+
+    # the items alone find most of the range, so one pass over the documents sharpens it
+    probe = np.random.default_rng(5).standard_normal((len(terms), min(RANK, len(terms))))
+    found = probe / max(total, 1)
+    _add_spread(found, passage, term, value, probe)
+    probe = np.linalg.qr(found)[0].astype(np.float32)
+    spread = corpus_spread(documents, weight, place, probe) / max(total, 1)
+    _add_spread(spread, passage, term, value, probe)
+    basis = np.linalg.qr(spread)[0]
+    vectors = np.zeros((len(passages), basis.shape[1]))
     np.add.at(vectors, passage, basis[term] * value[:, None])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return LatentSpace(owner, place, (basis @ vectors.T * weight[terms, None]).astype(np.float32))
 
 
 def build_index(documents: DataFrame, items: list[str]) -> LatentIndex:
-    """Weigh the words, and fit spaces to the items and to passages of about ``SAMPLE`` documents."""
+    """Weigh the words, and fit spaces to the items and to the passages of all documents."""
     words = [(h, b) for _, h, b in hashed_words(pa.array(items, pa.string()))]
     item_words = [h[b[k] : b[k + 1]] for h, b in words for k in range(len(b) - 1)]
     runs = ItemRuns(item_words)
@@ -303,11 +306,8 @@ def build_index(documents: DataFrame, items: list[str]) -> LatentIndex:
     cut = [(k, x) for k, w in enumerate(item_words) if len(w) for x in np.array_split(w, -(-len(w) // (PASSAGE * 3 // 2)))]
     owner = np.array([k for k, _ in cut], np.int64)
     passages = [(x % BUCKETS).astype(np.int64) for _, x in cut]
-    count = max(documents.count(), 1)
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * SAMPLE / count).select("text")
-    sample = stored(drawn.repartition(8)) if passages else drawn
     blocks = [slice(k, k + SPACE_PASSAGES) for k in range(0, len(passages), SPACE_PASSAGES)]
-    return LatentIndex(item_words, runs, weight, [fit_space(sample, weight, owner[b], passages[b]) for b in blocks])
+    return LatentIndex(item_words, runs, weight, [fit_space(documents, total, weight, owner[b], passages[b]) for b in blocks])
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -63,9 +63,19 @@ STAGES = [
 ]
 
 
+#: Documents sent to a Python worker at once. They are long, and each task holds a batch on both sides.
+BATCH_ROWS = 1000
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
-    return docs
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS)
+    try:
+        docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir))
+        return docs
+    finally:
+        spark.conf.set(setting, before)

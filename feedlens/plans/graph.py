@@ -19,6 +19,7 @@ from feedlens.operators.topk import global_rank
 from feedlens.session import checkpoint_root, written
 from feedlens.sources.tables import read_posts
 
+
 def _keep(df: DataFrame) -> DataFrame:
     """Write this round's per-node table to the checkpoint folder.
 
@@ -36,33 +37,45 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
     adds no edge. Rank held by nodes without out-links is spread evenly over all nodes.
     Power iteration runs until the L1 change of a round is below ``tol``, or no longer falls
     because only rounding is left.
+
+    Nodes are numbered, and links and ranks stay partitioned by node, so that a round shuffles
+    only what each node receives.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
-    nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))) \
-        .distinct().checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, score double")
-    edges = links.where(F.col("src") != F.col("dst")).distinct()
-    outdeg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")) \
-        .checkpoint(eager=True)
-    has_out = outdeg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")) \
-        .checkpoint(eager=True)
-    ranks = nodes.join(has_out, "node", "left") \
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
-    base = (1.0 - damping) / n
-    dangling = ranks.where(~F.col("has_out")).count() / n
+    links = written(links.distinct())
+    names = links.select(F.col("src").alias("name")).union(links.select("dst")).distinct()
+    names = written(names.withColumn("node", F.monotonically_increasing_id()))
+    # plans that adapt don't tell how checkpointed rows are partitioned; all links would be shuffled in each round
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        ranks = _ranks(links, names, damping, tol)
+        return written(names.join(ranks, "node").select(F.col("name").alias("node"), "score"))
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _ranks(links: DataFrame, names: DataFrame, damping: float, tol: float) -> DataFrame:
+    """(node, score) for the numbered ``names``."""
+    n = names.count()
+    edges = links.where(F.col("src") != F.col("dst")).join(names.toDF("src", "u"), "src").join(names.toDF("dst", "v"), "dst")
+    weighted = edges.groupBy(F.col("u").alias("node")).agg(F.collect_list("v").alias("targets")).checkpoint(eager=True)
+    has_out = F.col("targets").isNotNull()
+    ranks = names.select("node").repartition("node").join(weighted.hint("merge"), "node", "left") \
+        .select("node", has_out.alias("has_out"), F.lit(1.0 / max(n, 1)).alias("r")).checkpoint(eager=True)
+    base = (1.0 - damping) / max(n, 1)
+    dangling = ranks.where(~F.col("has_out")).count() / max(n, 1)
     before = float("inf")
     while True:
-        flow = weighted.join(ranks.select(F.col("node").alias("src"), "r"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("inflow"))
-        new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+        flow = weighted.join(ranks.select("node", "r").hint("merge"), "node") \
+            .select(F.explode("targets").alias("node"), (F.col("r") / F.size("targets")).alias("part")) \
+            .groupBy("node").agg(F.sum("part").alias("inflow"))
+        new = ranks.join(flow.hint("merge"), "node", "left").select(
             "node", "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                             + F.lit(dangling / n))).alias("r"),
+                                             + F.lit(dangling / max(n, 1)))).alias("r"),
             F.col("r").alias("r_old"))
         new = _keep(new)
         stats = new.agg(F.sum(F.abs(F.col("r") - F.col("r_old"))).alias("change"),
@@ -70,7 +83,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
                         .alias("dangling")).collect()[0]
         ranks = new.select("node", "has_out", "r")
         dangling = stats["dangling"]
-        if stats["change"] < tol or stats["change"] >= before:
+        if stats["change"] is None or stats["change"] < tol or stats["change"] >= before:
             break
         before = stats["change"]
     return ranks.select("node", F.col("r").alias("score"))

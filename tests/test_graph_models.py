@@ -52,6 +52,23 @@ def test_pagerank_matches_exact_solution(spark, sf_small):
         assert a.score >= b.score - 1e-12
 
 
+def test_pagerank_rounds_shuffle_only_what_nodes_receive(spark, monkeypatch):
+    plans, keep = [], graph._keep
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(graph, "_keep", noted)
+    links = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c"), ("d", "a"), ("d", "d")], "src string, dst string")
+    assert graph.pagerank(links).count() == 4
+    assert {plan.count("Exchange ") for plan in plans} == {1}
+
+
+def test_pagerank_of_no_links(spark):
+    assert graph.pagerank(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
 def test_components_against_sql(spark, sf_mid):
     assert_same_rows(graph.retweet_components(spark, sf_mid),
                      duck(sf_mid, graph.RETWEET_COMPONENTS_SQL))

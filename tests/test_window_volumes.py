@@ -5,6 +5,9 @@ from __future__ import annotations
 from contextlib import redirect_stdout
 from io import StringIO
 
+from pyspark.sql import functions as F
+
+from feedlens.operators.windows import expired_zeros
 from feedlens.plans import interactions, retweets, words
 from feedlens.streaming.runner import write_batch
 
@@ -47,6 +50,13 @@ def test_expired_word_counts_spread_last(spark, sf_small):
     assert_spread_last(words.sliding_word_counts(spark, sf_small))
 
 
+def test_words_at_zero_are_written_by_many_tasks(spark):
+    seen = spark.range(80).selectExpr("concat('w', id) AS word", "10000000L AS pane_end")
+    zeros = expired_zeros(seen, ["word"], 60_000_000, 10_000_000, 10_000_000_000)
+    given = [r["count"] for r in zeros.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(given) == 80 * 994 and max(given) < sum(given) / 2
+
+
 def test_a_batch_writes_one_file_per_partition(spark, workdir):
     rows = spark.range(0, 3000, 1, 8).selectExpr("id", "id % 3 AS hour")
     write_batch(rows, f"{workdir}/t", 0, partition_by=("hour",))

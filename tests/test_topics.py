@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from feedlens.operators import broadcasts
 from feedlens.operators.topics import learn_topics, likeliest_topic
 from feedlens.plans import models
 from feedlens.sources.tables import read_posts, read_stop_terms
@@ -43,3 +44,20 @@ def test_separate_vocabularies_become_topics(spark):
     assert 900 not in found and len({found[k] for k in range(0, 300, 2)}) == len({found[k] for k in range(1, 300, 2)}) == 1
     assert found[0] != found[1] == found[901]
     assert learn_topics(texts.limit(0), 2).count() == 0
+
+
+def test_topics_are_found_where_the_texts_are(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, ["cat", "dog"]), (2, ["red", None, "new"]), (3, ["new"]), (4, None)], "text_id long, words array<string>")
+    weights = spark.createDataFrame([("cat", [0.6, 0.1]), ("dog", [0.2, 0.3]), ("red", [0.2, 0.6])], "word string, weights array<double>")
+
+    def found():
+        frame = likeliest_topic(texts, weights, 2)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        return plan, sorted((r.text_id, sorted(r.words), r.topic, round(r.fit, 9)) for r in frame.collect())
+
+    plan, rows = found()
+    assert "Exchange" not in plan
+    assert rows == [(1, ["cat", "dog"], 0, round(math.log(0.12), 9)), (2, ["red"], 1, round(math.log(0.6), 9))]
+    monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 0)  # weights that no task can hold
+    plan, shuffled = found()
+    assert "Exchange" in plan and shuffled == rows

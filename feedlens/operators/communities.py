@@ -6,6 +6,8 @@ and the search goes on there. Names whose moves are decided at the same time don
 other, and if everyone moves at once, the groups drift apart. So names are dealt into blocks of
 bounded size. Inside a block they move one after another, and only a third of the blocks moves
 at a time. A network that fits into one block is searched exactly name by name.
+
+Names are numbered in their order first, so that the search shuffles numbers.
 """
 
 from __future__ import annotations
@@ -28,13 +30,13 @@ TURNS = 3
 LEAST_GAIN = 1e-3
 
 
-def best_moves(rows: pd.DataFrame, total: float) -> dict[str, str]:
+def best_moves(rows: pd.DataFrame, total: float) -> dict[int, int]:
     """New groups of the names in ``rows``, moved in order until no move helps.
 
     A row is a link from ``u`` to ``v`` with its ``weight``, and for both ends the group (``gu``,
     ``gv``) and that group's summed link weights (``tu``, ``tv``); ``du`` are the link weights of u.
     """
-    near: dict[str, list[tuple[str, float]]] = defaultdict(list)
+    near: dict[int, list[tuple[int, float]]] = defaultdict(list)
     group, held, own = {}, {}, {}
     columns = (rows[x].tolist() for x in ("u", "v", "weight", "du", "gu", "gv", "tu", "tv"))
     for u, v, weight, du, gu, gv, tu, tv in zip(*columns, strict=True):
@@ -46,7 +48,7 @@ def best_moves(rows: pd.DataFrame, total: float) -> dict[str, str]:
         moved = False
         for u in sorted(near):
             here, mine = group[u], own[u]
-            links: dict[str, float] = defaultdict(float)
+            links: dict[int, float] = defaultdict(float)
             for v, weight in near[u]:
                 links[group[v]] += weight
             held[here] -= mine
@@ -88,9 +90,9 @@ def _moved(links: DataFrame, names: DataFrame, total: float, blocks: int, turn:
 
     def move(rows: pd.DataFrame) -> pd.DataFrame:
         found = best_moves(rows, total)
-        return pd.DataFrame({"name": list(found), "new": list(found.values())}, dtype="object")
+        return pd.DataFrame({"name": list(found), "new": list(found.values())}, dtype="int64")
 
-    moves = _placed(chosen, names).groupBy("block").applyInPandas(move, "name string, new string")
+    moves = _placed(chosen, names).groupBy("block").applyInPandas(move, "name long, new long")
     return written(names.join(moves, "name", "left").select("name", "d", F.coalesce("new", "g").alias("g")))
 
 
@@ -101,11 +103,13 @@ def modularity_groups(links: DataFrame, block_links: int = BLOCK_LINKS, least_ga
     smallest member and always connected by links inside it.
     """
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
-    pairs = links.where("src <> dst").groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    nodes = written(nodes.orderBy("node").withColumn("number", F.monotonically_increasing_id()))
+    pairs = links.where("src <> dst").join(nodes.toDF("src", "u"), "src").join(nodes.toDF("dst", "v"), "dst")
+    pairs = pairs.groupBy(F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst"))
     pairs = written(pairs.agg(F.sum("weight").cast("double").alias("weight")))
     total = pairs.agg(F.sum("weight")).first()[0]
     if total is None:
-        return nodes.withColumn("community", F.col("node"))
+        return nodes.select("node", F.col("node").alias("community"))
     both = pairs.toDF("u", "v", "weight").union(pairs.select("dst", "src", "weight"))
     names = both.groupBy(F.col("u").alias("name")).agg(F.sum("weight").alias("d"))
     names = written(names.withColumn("g", F.col("name")))
@@ -135,5 +139,6 @@ def modularity_groups(links: DataFrame, block_links: int = BLOCK_LINKS, least_ga
             break
     first, second = members.toDF("src", "gs"), members.toDF("dst", "gd")
     inner = pairs.join(first, "src").join(second, "dst").where("gs = gd").select("src", "dst")
-    groups = connected_components(inner)
-    return nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("community"))
+    groups = connected_components(inner).toDF("number", "component")
+    placed = nodes.join(groups, "number", "left").select("node", F.coalesce("component", "number").alias("number"))
+    return placed.join(nodes.select("number", F.col("node").alias("community")), "number").select("node", "community")

@@ -93,3 +93,18 @@ def test_two_cliques_and_odd_names(spark):
     assert found == dict.fromkeys("abcd", "a") | dict.fromkeys("wxyz", "w") | {"lone": "lone"}
     none = spark.createDataFrame([], "src string, dst string, weight long")
     assert communities.modularity_groups(none).count() == 0
+
+
+def test_search_moves_numbers_in_the_order_of_names(spark, monkeypatch):
+    tables, keep = [], communities.written
+
+    def written(frame):
+        tables.append(keep(frame))
+        return tables[-1]
+
+    monkeypatch.setattr(communities, "written", written)
+    rows = [("b", "ä", 1), ("Z", "b", 1), ("ä", "Z", 1), ("x", "y", 1)]
+    found = dict(communities.modularity_groups(spark.createDataFrame(rows, "src string, dst string, weight long")).collect())
+    assert found == dict.fromkeys("bäZ", "Z") | dict.fromkeys("xy", "x")
+    named = [t for t in tables if "string" in dict(t.dtypes).values()]
+    assert len(named) == 1 and [r.node for r in named[0].orderBy("number").collect()] == ["Z", "b", "x", "y", "ä"]

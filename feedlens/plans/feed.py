@@ -18,7 +18,7 @@ from feedlens.operators.topk import top_k
 from feedlens.operators.windows import (
     add_pane, distinct_in_windows, sliding_sums, window_ends_of_pane,
 )
-from feedlens.session import scratch_path
+from feedlens.session import scratch_path, written
 from feedlens.sources.tables import read_line_feed, read_post_entities, read_posts, read_track_terms
 
 HOUR_US, MINUTE_US = MICROS["hour"], MICROS["minute"]
@@ -291,40 +291,33 @@ def first_repost_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     most one row per minute to the join with the originals. Minutes lying wholly inside
     an original's first hour are summed from those counts; only the two boundary minutes
     (holding its creation time and creation time + 1 h) are resolved from individual
-    reposts, through an equi-join on (original, minute).
+    reposts, through an equi-join on (original, minute). Both kinds of rows are added up
+    together, so that no task sorts for more than one join.
     """
     posts = unique_posts(read_posts(spark, data_dir), ts="created_at",
                          original_post_id="retweeted_status.id",
                          is_repost=F.col("retweeted_status").isNotNull())
-    dated = posts.where(F.col("ts").isNotNull())
-    originals = dated.where(~F.col("is_repost")).select(
-        "post_id", F.col("ts").alias("created"),
-        F.unix_micros("ts").alias("c_us"))
+    dated = written(posts.where(F.col("ts").isNotNull()).select("post_id", "ts", "original_post_id", "is_repost"))
+    originals = dated.where(~F.col("is_repost")).select("post_id", F.unix_micros("ts").alias("c_us"))
     reposts = dated.where("is_repost").select(
-        F.col("original_post_id").alias("post_id"), "ts",
+        F.col("original_post_id").alias("post_id"), F.unix_micros("ts").alias("r_us"),
         slot_end_us("ts", MINUTE_US).alias("slot"))
     per_min = reposts.groupBy("post_id", "slot").agg(
-        F.count("*").alias("n"), F.min("ts").alias("first"))
-    joined = per_min.join(originals, "post_id")
-    c_slot = slot_end_us("created", MINUTE_US)
-    h_slot = F.col("c_us") + F.lit(HOUR_US) - F.pmod(F.col("c_us") + F.lit(HOUR_US), F.lit(MINUTE_US)) \
-        + F.lit(MINUTE_US)
+        F.count("*").alias("n"), F.min("r_us").alias("first"))
+    c_slot, h_slot = (at - F.pmod(at, F.lit(MINUTE_US)) + F.lit(MINUTE_US)
+                      for at in (F.col("c_us"), F.col("c_us") + F.lit(HOUR_US)))
     interior = (F.col("slot") > c_slot) & (F.col("slot") < h_slot)
-    agg = joined.groupBy("post_id", "created", "c_us").agg(
-        F.min("first").alias("first"), F.sum("n").alias("n_total"),
-        F.sum(F.when(interior, F.col("n")).otherwise(F.lit(0))).alias("n_inner"))
+    minutes = per_min.join(originals, "post_id").select(
+        "post_id", "c_us", "first", "n", F.when(interior, F.col("n")).otherwise(F.lit(0)).alias("n_hour"))
     # the two boundary minutes of each original, resolved repost by repost
-    edges = originals.select("post_id", "c_us", c_slot.alias("slot")).unionByName(
-        originals.select("post_id", "c_us", h_slot.alias("slot")))
-    in_hour = (F.unix_micros("ts") >= F.col("c_us")) & \
-        (F.unix_micros("ts") < F.col("c_us") + F.lit(HOUR_US))
-    boundary = reposts.join(edges.dropDuplicates(["post_id", "slot"]), ["post_id", "slot"]) \
-        .groupBy("post_id").agg(F.count_if(in_hour).alias("n_edge"))
-    out = agg.join(boundary, "post_id", "left")
+    edges = originals.select("post_id", "c_us", F.explode(F.array(c_slot, h_slot)).alias("slot"))
+    in_hour = (F.col("r_us") >= F.col("c_us")) & (F.col("r_us") < F.col("c_us") + F.lit(HOUR_US))
+    boundary = reposts.join(edges, ["post_id", "slot"]).where(in_hour).select(
+        "post_id", "c_us", F.col("r_us").alias("first"), F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("n_hour"))
+    out = minutes.unionByName(boundary).groupBy("post_id", "c_us").agg(
+        F.min("first").alias("first"), F.sum("n").alias("n_total"), F.sum("n_hour").alias("n_first_hour"))
     return out.select(
-        "post_id", _seconds_between("created", "first").alias("delay_s"),
-        (F.col("n_inner") + F.coalesce("n_edge", F.lit(0))).cast("long").alias("n_first_hour"),
-        F.col("n_total").cast("long").alias("n_total"))
+        "post_id", ((F.col("first") - F.col("c_us")) / F.lit(1e6)).alias("delay_s"), "n_first_hour", "n_total")
 
 
 # ----------------------------------------------------------------------- line feed

@@ -96,3 +96,8 @@ def test_hashtag_trends_against_sql(spark, sf_mid):
 
 def test_reply_threads_against_sql(spark, sf_mid):
     assert_same_rows(feed.reply_threads(spark, sf_mid), duck(sf_mid, feed.REPLY_THREADS_SQL))
+
+
+def test_first_repost_delay_picks_deliveries_once(spark, sf_mid):
+    files = feed.first_repost_delay(spark, sf_mid).inputFiles()
+    assert files and not any("posts.parquet" in x for x in files)
